@@ -91,9 +91,18 @@ def outreach_list(spark, base_dir): return rfm.outreach_list(_scores(spark, base
 def winback_targets(spark, base_dir): return rfm.winback_targets(_scores(spark, base_dir))
 
 
+def segment_revenue_share(spark, base_dir):
+    return rfm.segment_revenue_share(rfm.rfm_segments(_t(spark, base_dir)).checkpoint(eager=True))
+
+
+def churn_rate_by_segment(spark, base_dir):
+    return rfm.churn_rate_by_segment(rfm.rfm_segments(_t(spark, base_dir)).checkpoint(eager=True))
+
+
 # Cohorts
 def cohort_retention(spark, base_dir): return cohort.cohort_retention(_t(spark, base_dir))
 def cohort_retention_matrix(spark, base_dir): return cohort.cohort_retention_matrix(_delivered(spark, base_dir))
+def cohort_revenue_retention(spark, base_dir): return cohort.cohort_revenue_retention(_t(spark, base_dir))
 
 
 # Churn
@@ -113,6 +122,7 @@ def churn_summary(spark, base_dir):
 def delivery_by_state(spark, base_dir): return delivery.delivery_by_state(_t(spark, base_dir))
 def late_delivery_buckets(spark, base_dir): return delivery.late_delivery_buckets(_t(spark, base_dir))
 def late_review_slope(spark, base_dir): return delivery.late_review_slope(_t(spark, base_dir))
+def late_delivery_by_state(spark, base_dir): return delivery.late_delivery_by_state(_t(spark, base_dir))
 def delivery_days_histogram(spark, base_dir): return delivery.delivery_days_histogram(_delivered(spark, base_dir))
 def delivery_days_by_review_score(spark, base_dir):
     return delivery.delivery_days_by_review_score(_delivered(spark, base_dir))

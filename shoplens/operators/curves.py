@@ -77,9 +77,10 @@ def roc_points(df: DataFrame, label: str, score: str) -> DataFrame:
     """
     counts = score_counts(df, label, score)
     cum = running_totals(counts, [F.col(score).desc()], ["pos", "neg"], index="idx")
-    totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    origin = totals.select(F.lit(None).cast("double").alias("threshold"), F.lit(0).cast("long").alias("tp"),
-                           F.lit(0).cast("long").alias("fp"), F.lit(0).cast("long").alias("idx"))
+    totals = counts.agg(F.struct(F.sum("pos").alias("P"), F.sum("neg").alias("N"))).scalar()
+    origin = df.sparkSession.range(1).select(
+        F.lit(None).cast("double").alias("threshold"), F.lit(0).cast("long").alias("tp"),
+        F.lit(0).cast("long").alias("fp"), F.lit(0).cast("long").alias("idx"))
     points = origin.unionByName(cum.select(F.col(score).cast("double").alias("threshold"),
                                            F.col("cum_pos").cast("long").alias("tp"),
                                            F.col("cum_neg").cast("long").alias("fp"), "idx"))
@@ -89,10 +90,10 @@ def roc_points(df: DataFrame, label: str, score: str) -> DataFrame:
     bend = ((F.col("tp_next") - F.col("tp")) != (F.col("tp") - F.col("tp_prev"))) | \
            ((F.col("fp_next") - F.col("fp")) != (F.col("fp") - F.col("fp_prev")))
     keep = F.col("tp_prev").isNull() | F.col("tp_next").isNull() | bend
-    return (linked.filter(keep).crossJoin(F.broadcast(totals))
+    return (linked.filter(keep).withColumn("_totals", totals)
             .select("idx", "threshold",
-                    (F.col("fp") / F.nullif(F.col("N").cast("double"), F.lit(0.0))).alias("fpr"),
-                    (F.col("tp") / F.nullif(F.col("P").cast("double"), F.lit(0.0))).alias("tpr")))
+                    (F.col("fp") / F.nullif(F.col("_totals.N").cast("double"), F.lit(0.0))).alias("fpr"),
+                    (F.col("tp") / F.nullif(F.col("_totals.P").cast("double"), F.lit(0.0))).alias("tpr")))
 
 
 def descending_rank(df: DataFrame, score: str, name: str = "rank") -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import calendar_days, percent, round_half_up
-from shoplens.plans.common import accounts, delivered_orders, order_payment_totals, snapshot_row
+from shoplens.plans.common import accounts, delivered_orders, order_payment_totals, snapshot_value
 from shoplens.sources.tables import Tables
 
 PERSON = "customer_unique_id"
@@ -25,9 +25,8 @@ def _person_last_purchase(t: Tables, *group: str) -> DataFrame:
 
 
 def _days_to_snapshot(df: DataFrame) -> DataFrame:
-    snap = snapshot_row(df, "last_purchase")
-    return (df.crossJoin(F.broadcast(snap))
-            .withColumn("days_since_purchase", calendar_days("last_purchase", "snapshot").cast("int")))
+    snap = snapshot_value(df, "last_purchase")
+    return df.withColumn("days_since_purchase", calendar_days(F.col("last_purchase"), snap).cast("int"))
 
 
 def churn_flags(t: Tables, days: int = 90) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import month_index, month_key, round_half_even, round_half_up
-from shoplens.plans.common import accounts, delivered_orders
+from shoplens.plans.common import accounts, delivered_orders, order_payment_totals
 from shoplens.sources.tables import Tables
 
 PERSON = "customer_unique_id"
@@ -51,6 +51,34 @@ def cohort_retention(t: Tables) -> DataFrame:
             .orderBy("cohort_month", F.asc_nulls_first("period_number")))
 
 
+def cohort_revenue_retention(t: Tables, periods: int = 7) -> DataFrame:
+    """Revenue of each first-purchase cohort in months 0..periods-1, beside the person counts.
+
+    Orders are first summed per (person, month) — one row per person and month —
+    then joined once to the person's cohort month. Revenue is what the delivered
+    orders of that month paid (orders without payment rows add nothing);
+    revenue_pct is that month's revenue as a percent of the cohort's month 0.
+    """
+    o = delivered_orders(t, "customer_id", "order_purchase_timestamp", require=("order_purchase_timestamp",))
+    per_order = (o.join(accounts(t, PERSON), "customer_id")
+                 .join(order_payment_totals(t).select("order_id", "paid"), "order_id", "left"))
+    pairs = (per_order.groupBy(PERSON, month_index("order_purchase_timestamp").alias("_month"))
+             .agg(F.sum("paid").alias("_paid")))
+    first = pairs.groupBy(PERSON).agg(F.min("_month").alias("_cohort"))
+    period = F.col("_month") - F.col("_cohort")
+    cells = (pairs.join(first, PERSON).filter(period < periods)
+             .groupBy("_cohort", period.alias("period_number"))
+             .agg(F.count(F.lit(1)).alias("customers"),
+                  F.coalesce(F.sum("_paid"), F.lit(0)).cast("decimal(18,2)").alias("revenue")))
+    # One row per (cohort, period): the per-cohort window runs over a small frame.
+    base = F.max(F.when(F.col("period_number") == 0, F.col("revenue"))).over(Window.partitionBy("_cohort"))
+    return (cells.select(_month_label(F.col("_cohort")).alias("cohort_month"),
+                         F.col("period_number").cast("int"), "customers", "revenue",
+                         round_half_up(F.col("revenue") * F.lit(100).cast("decimal(3,0)")
+                                       / F.nullif(base, F.lit(0)), 1).alias("revenue_pct"))
+            .orderBy("cohort_month", "period_number"))
+
+
 def cohort_retention_matrix(delivered: DataFrame, periods: int = 7) -> DataFrame:
     """Wide form from delivered master rows: share of each cohort active 0..periods-1 months later."""
     rows = delivered.filter(F.col(PERSON).isNotNull() & F.col("order_purchase_timestamp").isNotNull())
@@ -66,4 +94,4 @@ def cohort_retention_matrix(delivered: DataFrame, periods: int = 7) -> DataFrame
             .orderBy("cohort_month"))
 
 
-__all__ = ["cohort_retention", "cohort_retention_matrix", "month_key"]
+__all__ = ["cohort_retention", "cohort_retention_matrix", "cohort_revenue_retention", "month_key"]

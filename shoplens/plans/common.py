@@ -6,7 +6,7 @@ predicates reach the parquet scan and only narrow rows are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import is_delivered
@@ -59,9 +59,13 @@ def reviews(t: Tables, *columns: str) -> DataFrame:
     return distinct_rows(t.reviews.select(*cols), "shop_reviews")
 
 
-def snapshot_row(df: DataFrame, column: str, alias: str = "snapshot", plus_days: int = 0) -> DataFrame:
-    """One-row frame with max(column) (+ ``plus_days``), to cross-join as a scalar."""
+def snapshot_value(df: DataFrame, column: str, plus_days: int = 0) -> Column:
+    """max(column) (+ ``plus_days``) of ``df`` as a scalar subquery column.
+
+    Spark runs the subquery once (a partial max per task, one merged row) and
+    hands the value to every row, so no join with the one-row result is needed.
+    """
     top = F.max(column)
     if plus_days:
         top = top + F.make_dt_interval(F.lit(plus_days))
-    return df.agg(top.alias(alias))
+    return df.agg(top.alias("snapshot")).scalar()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import calendar_days
+from shoplens.functions.columns import calendar_days, round_half_up
 from shoplens.plans.common import accounts, delivered_orders, reviews
 from shoplens.sources.tables import Tables
 
@@ -55,9 +55,27 @@ def delivery_by_state(t: Tables) -> DataFrame:
             .orderBy(F.desc_nulls_last("avg_delivery_days"), F.asc_nulls_first("customer_state")))
 
 
-def _late_orders(t: Tables) -> DataFrame:
-    o = delivered_orders(t, DELIVERED_AT, PROMISED, require=(DELIVERED_AT, PROMISED))
-    return o.select("order_id", calendar_days(PROMISED, DELIVERED_AT).alias("late"))
+def late_delivery_by_state(t: Tables) -> DataFrame:
+    """Per state: delivered orders with a promised date, the share delivered after it, and the
+    mean review score of late and of on-time orders (review rows weigh as in delivery_by_state)."""
+    late = F.col("late") > 0
+    per_order = (_late_orders(t, "customer_id").join(accounts(t, "customer_state"), "customer_id")
+                 .join(_review_totals(t), "order_id", "left"))
+    agg = per_order.groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("delivered_orders"), F.count_if(late).alias("late_orders"),
+        F.sum(F.when(late, F.col("score_sum"))).alias("_late_s"), F.sum(F.when(late, F.col("scores"))).alias("_late_n"),
+        F.sum(F.when(~late, F.col("score_sum"))).alias("_ok_s"), F.sum(F.when(~late, F.col("scores"))).alias("_ok_n"))
+    return (agg.select("customer_state", "delivered_orders", "late_orders",
+                       round_half_up(F.col("late_orders") * F.lit(100).cast("decimal(3,0)")
+                                     / F.col("delivered_orders"), 1).alias("late_pct"),
+                       _exact_mean(F.col("_late_s"), F.col("_late_n"), 2).alias("avg_review_late"),
+                       _exact_mean(F.col("_ok_s"), F.col("_ok_n"), 2).alias("avg_review_on_time"))
+            .orderBy(F.desc("late_pct"), F.asc_nulls_first("customer_state")))
+
+
+def _late_orders(t: Tables, *columns: str) -> DataFrame:
+    o = delivered_orders(t, DELIVERED_AT, PROMISED, *columns, require=(DELIVERED_AT, PROMISED))
+    return o.select("order_id", *columns, calendar_days(PROMISED, DELIVERED_AT).alias("late"))
 
 
 def lateness_bucket(late: F.Column) -> F.Column:

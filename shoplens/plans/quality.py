@@ -196,9 +196,10 @@ def delivery_date_anomalies(t: Tables, audit_path: str) -> DataFrame:
     failed = t.spark.read.parquet(audit_path)
     per_check = failed.groupBy("check_name").agg(F.count_distinct("order_id").alias("orders"))
     checks = t.spark.createDataFrame([(c, i) for i, c in enumerate(ANOMALY_CHECKS)], "check_name string, _pos int")
-    total = _orders(t).agg(F.count(F.lit(1)).alias("_total"))
-    return (checks.join(per_check, "check_name", "left").crossJoin(F.broadcast(total))
-            .select("check_name", F.coalesce("orders", F.lit(0)).cast("long").alias("orders"), "_total", "_pos")
+    total = _orders(t).agg(F.count(F.lit(1))).scalar()
+    return (checks.join(per_check, "check_name", "left")
+            .select("check_name", F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
+                    total.alias("_total"), "_pos")
             .withColumn("pct_of_orders", percent("orders", "_total"))
             .orderBy("_pos").drop("_total", "_pos"))
 

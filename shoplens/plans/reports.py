@@ -88,10 +88,11 @@ def business_summary(a: Analysis) -> DataFrame:
     facts = d.agg(F.sum("payment_value").cast("double").alias("total_revenue"),
                   F.avg(F.when(in_range, F.col("delivery_days"))).alias("avg_delivery_days"),
                   F.avg("review_score").alias("avg_review_score"))
-    first = revenue.avg_first_payment_per_order(a.t).select(F.col("avg_first_payment").alias("avg_order_value"))
-    people = a.labels.agg(F.avg(F.col("churned").cast("double")).alias("churn_rate"),
-                          F.count_if(F.col("segment") == "Champions").cast("double").alias("champions"))
-    wide = facts.crossJoin(first).crossJoin(people)
+    first = revenue.avg_first_payment_per_order(a.t).select("avg_first_payment").scalar()
+    people = a.labels.agg(F.struct(F.avg(F.col("churned").cast("double")).alias("churn_rate"),
+                                   F.count_if(F.col("segment") == "Champions").cast("double").alias("champions"))
+                          ).scalar()
+    wide = facts.select("*", first.alias("avg_order_value"), people.alias("_people")).select("*", "_people.*")
     names = ["total_revenue", "avg_order_value", "avg_delivery_days", "avg_review_score", "churn_rate", "champions"]
     pairs = ", ".join(f"'{n}', CAST({n} AS DOUBLE)" for n in names)
     return wide.selectExpr(f"stack({len(names)}, {pairs}) AS (metric, value)")

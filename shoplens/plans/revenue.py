@@ -56,6 +56,7 @@ def category_revenue(t: Tables) -> DataFrame:
 def top_categories(t: Tables, n: int = 10) -> DataFrame:
     """Top-n categories by delivered revenue, with distinct orders, mean payment row and rank."""
     cats = category_revenue(t)
+    # One row per category: the ranking window spans the short category list.
     rank = F.rank().over(Window.orderBy(F.desc_nulls_last("revenue")))
     ranked = cats.select(
         "product_category_name", "total_orders", "revenue",
@@ -79,6 +80,7 @@ def top_categories_english(t: Tables, n: int = 10) -> DataFrame:
 def category_revenue_share(t: Tables) -> DataFrame:
     """Pareto view: each category's share of revenue and the running share by rank (ties share it)."""
     cats = category_revenue(t)
+    # One row per category: the windows span the short category list.
     by_rev = Window.orderBy(F.desc_nulls_last("revenue"))
     total = F.sum("revenue").over(Window.partitionBy())
     running = F.sum("revenue").over(by_rev.rangeBetween(Window.unboundedPreceding, Window.currentRow))

@@ -14,13 +14,13 @@ Tiles and first-ranks need the position of every person in a global order;
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import (SEGMENTS, calendar_days, elapsed_days, rfm_segment,
                                         round_half_even, round_half_up)
 from shoplens.operators.ranking import global_row_number, ntile_of_position, quantile_edges, quartile_of_rank
-from shoplens.plans.common import accounts, delivered_orders, order_payment_totals, snapshot_row
+from shoplens.plans.common import accounts, delivered_orders, order_payment_totals, snapshot_value
 from shoplens.sources.tables import Tables
 
 PERSON = "customer_unique_id"
@@ -40,16 +40,15 @@ def _first_rank_bin(df: DataFrame, column: str, name: str) -> DataFrame:
 def rfm_values(t: Tables) -> DataFrame:
     """Per person of delivered, paid orders: recency (calendar days), frequency, monetary."""
     o = delivered_orders(t, "customer_id", "order_purchase_timestamp")
-    snap = snapshot_row(o, "order_purchase_timestamp", plus_days=1)
     paid = (o.join(accounts(t, PERSON), "customer_id")
             .join(order_payment_totals(t).select("order_id", "paid"), "order_id"))
     per_person = paid.groupBy(PERSON).agg(
         F.max("order_purchase_timestamp").alias("_last"),
         F.count(F.lit(1)).alias("frequency"),
         F.round(F.sum("paid"), 2).cast(MONEY).alias("monetary"))
-    return (per_person.crossJoin(F.broadcast(snap))
-            .select(PERSON, calendar_days("_last", "snapshot").cast("int").alias("recency"),
-                    "frequency", "monetary"))
+    snap = snapshot_value(o, "order_purchase_timestamp", plus_days=1)
+    return per_person.select(PERSON, calendar_days(F.col("_last"), snap).cast("int").alias("recency"),
+                             "frequency", "monetary")
 
 
 def rfm_segments(t: Tables, tiles: int = 4) -> DataFrame:
@@ -85,29 +84,27 @@ def rfm_master_values(delivered: DataFrame) -> DataFrame:
     per_person = per_order.groupBy(PERSON).agg(
         F.max("_bought").alias("last_purchase"), F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.sum("_paid"), F.lit(0)).cast(MONEY).alias("monetary"))
-    snap = snapshot_row(per_person, "last_purchase", plus_days=1)
-    return (per_person.crossJoin(F.broadcast(snap))
+    return (per_person.withColumn("snapshot", snapshot_value(per_person, "last_purchase", plus_days=1))
             .withColumn("recency", elapsed_days("last_purchase", "snapshot")))
 
 
-def recency_edges(values: DataFrame) -> DataFrame:
-    """One row with the five exact quartile edges of recency; fails if two edges coincide."""
+def recency_edges(values: DataFrame) -> Column:
+    """The five exact quartile edges of recency (scalar subquery); fails if two edges coincide."""
     edges = quantile_edges(values, "recency", alias="e")
     e = F.col("e")
     distinct = (e[0] < e[1]) & (e[1] < e[2]) & (e[2] < e[3]) & (e[3] < e[4])
     return edges.select(F.when(distinct | e.isNull(), e)
                         .otherwise(F.raise_error(F.lit("recency quartile edges must be unique")))
-                        .alias("recency_edges"))
+                        .alias("recency_edges")).scalar()
 
 
 def rfm_master_scores(delivered: DataFrame) -> DataFrame:
     """rfm_master_values with R (recency quartile bins), F, M (first-rank quartiles) and segment."""
     values = rfm_master_values(delivered)
-    edges = recency_edges(values)
     e = F.col("recency_edges")
     r = (F.when(F.col("recency") <= e[1], 4).when(F.col("recency") <= e[2], 3)
          .when(F.col("recency") <= e[3], 2).otherwise(1)).cast("int")
-    scored = values.crossJoin(F.broadcast(edges)).withColumn("R", r).drop("recency_edges")
+    scored = values.withColumn("recency_edges", recency_edges(values)).withColumn("R", r).drop("recency_edges")
     scored = _first_rank_bin(scored, "frequency", "F")
     scored = _first_rank_bin(scored, "monetary", "M")
     return scored.withColumn("segment", rfm_segment())
@@ -130,7 +127,8 @@ def rfm_segment_summary_master(rfm: DataFrame) -> DataFrame:
 
 def rfm_quartile_edges(rfm: DataFrame) -> DataFrame:
     """Quartile edges of recency and of the frequency and monetary ranks (1 + k(n-1)/4)."""
-    edges = quantile_edges(rfm, "recency", alias="e").crossJoin(rfm.agg(F.count(F.lit(1)).alias("n")))
+    edges = rfm.agg(F.percentile(F.col("recency").cast("double"), [0.0, 0.25, 0.5, 0.75, 1.0]).alias("e"),
+                    F.count(F.lit(1)).alias("n"))
     rank_edge = [(1 + k * (F.col("n") - 1) / 4).cast("double") for k in range(5)]
     rec = edges.select(F.lit("recency").alias("feature"), *[F.col("e")[k].alias(f"edge_{k}") for k in range(5)])
     freq = edges.select(F.lit("frequency_rank").alias("feature"),
@@ -158,6 +156,38 @@ def outreach_list(rfm: DataFrame, min_recency: int = 60) -> DataFrame:
             .orderBy(F.desc("recency"), PERSON))
 
 
+def segment_revenue_share(rfm: DataFrame) -> DataFrame:
+    """Per RFM segment: persons and revenue, and each one's share of all persons and all revenue.
+
+    Shows whether a small segment (Champions) carries a large part of the revenue.
+    """
+    agg = rfm.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"),
+                                     F.sum("monetary").cast(MONEY).alias("revenue"))
+    # One row per segment (seven at most): the totals' window spans a bounded frame.
+    every = Window.partitionBy()
+    return (agg.select("segment", "customers", "revenue",
+                       round_half_up(F.col("customers") * F.lit(100).cast("decimal(3,0)")
+                                     / F.sum("customers").over(every), 2).alias("pct_of_customers"),
+                       round_half_up(F.col("revenue") * F.lit(100).cast("decimal(3,0)")
+                                     / F.nullif(F.sum("revenue").over(every), F.lit(0)), 2).alias("pct_of_revenue"))
+            .orderBy(F.desc_nulls_last("revenue"), "segment"))
+
+
+def churn_rate_by_segment(rfm: DataFrame, days: int = 90) -> DataFrame:
+    """Per RFM segment: persons, persons without a purchase in the last ``days`` days, churn percent.
+
+    rfm_segments measures recency against the latest delivered purchase plus one
+    day, so a person is churned when recency - 1 exceeds ``days``: the rule of
+    churn_flags applied to the same persons, without a second pass over orders.
+    """
+    churned = F.col("recency") - 1 > days
+    agg = rfm.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"), F.count_if(churned).alias("churned"))
+    return (agg.select("segment", "customers", "churned",
+                       round_half_up(F.col("churned") * F.lit(100).cast("decimal(3,0)") / F.col("customers"), 1)
+                       .alias("churn_rate_pct"))
+            .orderBy(F.desc("churn_rate_pct"), "segment"))
+
+
 CAMPAIGNS = {"At Risk": "win-back", "Champions": "loyalty reward"}
 
 
@@ -177,4 +207,4 @@ def winback_targets(rfm: DataFrame) -> DataFrame:
 
 __all__ = ["SEGMENTS", "rfm_segments", "rfm_segment_summary", "rfm_master_scores", "rfm_segments_master",
            "rfm_segment_summary_master", "rfm_quartile_edges", "approx_rfm_quartile_edges",
-           "outreach_list", "winback_targets"]
+           "outreach_list", "winback_targets", "segment_revenue_share", "churn_rate_by_segment"]
