@@ -24,13 +24,13 @@ def delivered_orders(t: Tables, *columns: str, exact: bool = False,
     for c in require:
         cond = cond & F.col(c).isNotNull()
     cols = ["order_id"] + [c for c in columns if c != "order_id"]
-    return t.orders.filter(cond).select(*cols).dropDuplicates(["order_id"])
+    return distinct_rows(t.orders.filter(cond).select(*cols), "shop_orders")
 
 
 def accounts(t: Tables, *columns: str) -> DataFrame:
     """Distinct customer accounts (customer_id plus ``columns``)."""
     cols = ["customer_id"] + [c for c in columns if c != "customer_id"]
-    return t.customers.select(*cols).dropDuplicates(["customer_id"])
+    return distinct_rows(t.customers.select(*cols), "shop_customers")
 
 
 def payments(t: Tables, *columns: str) -> DataFrame:

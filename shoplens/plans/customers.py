@@ -33,8 +33,8 @@ def customer_person_profile(t: Tables) -> DataFrame:
     acc = distinct_rows(t.customers.select(PERSON, "customer_id", "customer_state"), "shop_customers")
     people = acc.groupBy(PERSON).agg(F.count(F.lit(1)).alias("accounts"),
                                      F.count_distinct("customer_state").alias("states"))
-    orders = (t.orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp")
-              .dropDuplicates(["order_id"])
+    orders = (distinct_rows(t.orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp"),
+                            "shop_orders")
               .withColumn("_delivered", F.coalesce(is_delivered("order_status"), F.lit(False))))
     paid = order_payment_totals(t).select("order_id", "paid")
     per_order = (orders.join(acc.select("customer_id", PERSON), "customer_id")

@@ -105,10 +105,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
 
 
 def distinct_rows(df: DataFrame, name: str) -> DataFrame:
-    """Drop exact repeats of an export (rows equal on the table's key are copies)."""
+    """Drop exact repeats of an export; ``df`` is a projection that keeps the table's key.
+
+    Rows that share a key are exact copies in these exports, so DISTINCT over
+    the projected columns leaves one row per key. It groups on the columns
+    themselves and runs as a hash aggregation with a map-side partial step,
+    whereas keeping one row per key (``dropDuplicates(key)``) needs first() of
+    the string columns, which Spark can only sort-aggregate.
+    """
     if name in UNIQUE_TABLES:
         return df
-    return df.dropDuplicates(list(ROW_KEYS[name]))
+    missing = [k for k in ROW_KEYS[name] if k not in df.columns]
+    if missing:
+        raise ValueError(f"{name}: the projection must keep the key columns {missing}")
+    return df.distinct()
 
 
 @dataclass
