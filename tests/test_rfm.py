@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import rfm_segment
-from shoplens.plans import rfm
+from shoplens.plans import churn, rfm
 from shoplens.sources.tables import SCHEMAS, Tables
 
 from .compare import assert_same_rows
@@ -82,3 +82,25 @@ def test_empty_tables_give_empty_segments(spark):
     empty = Tables.from_frames(spark, {})
     assert rfm.rfm_segments(empty).count() == 0
     assert SCHEMAS["shop_orders"].fieldNames()[0] == "order_id"
+
+
+def test_churn_by_segment_agrees_with_churn_flags(spark, sf01):
+    t = Tables(spark, sf01)
+    seg = rfm.rfm_segments(t).checkpoint()
+    by_segment = rfm.churn_rate_by_segment(seg).collect()
+    flags = churn.churn_flags(t)
+    flag_rows = flags.count()
+    flag_churned = flags.filter(F.col("churn_status") == "Churned").count()
+    assert sum(r.customers for r in by_segment) == flag_rows
+    assert sum(r.churned for r in by_segment) == flag_churned
+    for r in by_segment:
+        assert 0 <= r.churned <= r.customers
+
+
+def test_segment_shares_add_up(spark, sf01):
+    seg = rfm.rfm_segments(Tables(spark, sf01)).checkpoint()
+    shares = rfm.segment_revenue_share(seg).collect()
+    total = seg.agg(F.sum("monetary")).first()[0]
+    assert sum(r.revenue for r in shares) == total
+    assert abs(sum(r.pct_of_customers for r in shares) - 100) < 0.05
+    assert abs(sum(r.pct_of_revenue for r in shares) - 100) < 0.05
