@@ -110,6 +110,7 @@ def churn_flags(spark, base_dir): return churn.churn_flags(_t(spark, base_dir))
 def churn_rate(spark, base_dir): return churn.churn_rate(_t(spark, base_dir))
 def churn_rate_by_state(spark, base_dir): return churn.churn_rate_by_state(_t(spark, base_dir))
 def churn_rate_history(spark, base_dir): return churn.churn_rate_history(_t(spark, base_dir))
+def repeat_purchase_interval(spark, base_dir): return churn.repeat_purchase_interval(_t(spark, base_dir))
 def churn_value_by_status(spark, base_dir): return churn.churn_value_by_status(churn.churn_flags(_t(spark, base_dir)))
 def churn_labels_master(spark, base_dir): return churn.churn_labels_master(_scores(spark, base_dir))
 

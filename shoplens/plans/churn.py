@@ -1,4 +1,5 @@
-"""Churn: 90-day inactivity flags, rates, rate history, value at stake, master labels.
+"""Churn: 90-day inactivity flags, rates, rate history, value at stake, master labels,
+and the spread of days between repeat purchases that a churn window should cover.
 
 The database variant compares calendar dates against the latest delivered
 purchase (no day added); the analysis-script variant compares full timestamps
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import calendar_days, percent, round_half_up
+from shoplens.operators.ranking import global_row_number
 from shoplens.plans.common import accounts, delivered_orders, order_payment_totals, snapshot_value
 from shoplens.sources.tables import Tables
 
@@ -122,3 +124,56 @@ def churn_rate_history(t: Tables, days: int = 90) -> DataFrame:
     return (out.select(F.date_format("cut", "yyyy-MM").alias("snapshot_month"), "customers", "churned",
                        percent("churned", "customers").alias("churn_rate_pct"))
             .orderBy("snapshot_month"))
+
+
+# Buckets of days between consecutive purchases: (label, first day, last day; None = open).
+GAP_BUCKETS = (("same day", 0, 0), ("1-7 days", 1, 7), ("8-30 days", 8, 30), ("31-60 days", 31, 60),
+               ("61-90 days", 61, 90), ("91-180 days", 91, 180), ("181-365 days", 181, 365),
+               ("366+ days", 366, None))
+
+
+def _gap_bucket(days: F.Column) -> F.Column:
+    """Index into GAP_BUCKETS of a non-negative day count."""
+    index = None
+    for i, (_, _, last) in enumerate(GAP_BUCKETS):
+        if last is None:
+            return index.otherwise(i)
+        index = F.when(days <= last, i) if index is None else index.when(days <= last, i)
+    return index
+
+
+def repeat_purchase_interval(t: Tables) -> DataFrame:
+    """How many calendar days pass between a person's consecutive delivered purchases.
+
+    Every delivered order after a person's first adds one interval: the calendar
+    days since the person's previous order (same moment broken by order id). The
+    share of intervals within 90 days tells how much repeat buying a 90-day
+    churn window covers.
+
+    Consecutive orders are found without a window per person (a person holding
+    a third of all orders would be one task): all orders get their global
+    position in (person, time, order) order, and each is joined to the order one
+    position before it on that unique position.
+    """
+    o = delivered_orders(t, "customer_id", "order_purchase_timestamp", require=("order_purchase_timestamp",))
+    bought = (o.join(accounts(t, PERSON), "customer_id")
+              .select(PERSON, "order_id", F.col("order_purchase_timestamp").alias("_ts")))
+    ranked = global_row_number(bought, [F.col(PERSON).asc(), F.col("_ts").asc(), F.col("order_id").asc()],
+                               rn="_pos", total=None)
+    before = ranked.select((F.col("_pos") + 1).alias("_pos"), F.col(PERSON).alias("_prev_person"),
+                           F.col("_ts").alias("_prev_ts"))
+    gaps = (ranked.join(before, "_pos").filter(F.col(PERSON) == F.col("_prev_person"))
+            .select(calendar_days("_prev_ts", "_ts").alias("gap_days")))
+    counts = gaps.groupBy(_gap_bucket(F.col("gap_days")).alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
+    grid = t.spark.createDataFrame([(i, label, first, last) for i, (label, first, last) in enumerate(GAP_BUCKETS)],
+                                   "bucket int, gap_bucket string, min_days int, max_days int")
+    # One row per bucket (eight): the windows below span a fixed, tiny frame.
+    every = Window.partitionBy()
+    upto = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hundred = F.lit(100).cast("decimal(3,0)")
+    table = grid.join(counts, "bucket", "left").withColumn("intervals", F.coalesce("n", F.lit(0)).cast("long"))
+    total = F.nullif(F.sum("intervals").over(every), F.lit(0))
+    return (table.select("bucket", "gap_bucket", "min_days", "max_days", "intervals",
+                         round_half_up(F.col("intervals") * hundred / total, 2).alias("pct_of_intervals"),
+                         round_half_up(F.sum("intervals").over(upto) * hundred / total, 2).alias("cumulative_pct"))
+            .orderBy("bucket").drop("bucket"))

@@ -153,3 +153,29 @@ def test_empty_tables(spark):
     assert churn.churn_rate(t).first().churn_rate_pct is None
     assert master.master_row_counts(master.master_table(t)).first().master_rows == 0
     assert delivery.late_review_slope(t).first().n_rows == 0
+
+
+def test_repeat_purchase_gaps_equal_a_brute_force_count(spark):
+    # Made-up orders: one heavy buyer on two accounts (two orders at the same moment),
+    # a one-time buyer, a canceled order and an order without a purchase time.
+    heavy = [f"2023-01-{d:02d} 09:00:00" for d in (1, 1, 2, 9, 20)] + ["2023-04-01 10:00:00", "2024-05-01 10:00:00"]
+    orders = [order(f"h{i}", "c1" if i % 2 else "c2", bought=b) for i, b in enumerate(heavy)]
+    orders += [order("h0", "c2", bought=heavy[0]),  # an exact repeat of a row
+               order("x1", "c1", status="canceled", bought="2023-01-05 09:00:00"),
+               order("x2", "c1", bought=None),
+               order("s1", "c3", bought="2023-03-03 08:00:00"),
+               order("g1", "c4", bought="2023-01-31 23:59:59"), order("g2", "c4", bought="2023-05-11 00:00:01")]
+    accounts = [account("c1", "p1"), account("c2", "p1"), account("c3", "p2"), account("c4", "p3")]
+    t = bundle(spark, orders, accounts)
+    got = {r.gap_bucket: r.intervals for r in churn.repeat_purchase_interval(t).collect()}
+
+    expected = {label: 0 for label, _, _ in churn.GAP_BUCKETS}
+    by_person = {"p1": sorted(ts(b).date() for b in heavy),
+                 "p3": [dt.date(2023, 1, 31), dt.date(2023, 5, 11)]}
+    for dates in by_person.values():
+        for a, b in zip(dates, dates[1:]):
+            gap = (b - a).days
+            label = next(lbl for lbl, lo, hi in churn.GAP_BUCKETS if gap >= lo and (hi is None or gap <= hi))
+            expected[label] += 1
+    assert got == expected
+    assert sum(got.values()) == 7
