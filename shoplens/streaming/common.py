@@ -21,6 +21,21 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_disk_state_store(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on executor disk, unless the session names a provider.
+
+    The order-id de-duplication keeps one entry per order seen, so its state
+    grows with the data; the default provider would hold all of it in executor
+    memory.
+    """
+    if not spark.conf.get(STATE_STORE_KEY, None):
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+
+
 def order_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Orders read as a stream with the declared schema, files taken oldest first."""
     reader = spark.readStream.schema(SCHEMAS["shop_orders"])

@@ -18,7 +18,7 @@ from shoplens.functions.columns import is_delivered
 from shoplens.plans.common import accounts
 from shoplens.session import work_dir
 from shoplens.sources.tables import Tables, table_path
-from shoplens.streaming.common import order_stream
+from shoplens.streaming.common import order_stream, use_disk_state_store
 
 PERSON = "customer_unique_id"
 
@@ -41,6 +41,7 @@ def current_state(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def run_last_purchase(spark: SparkSession, orders_source: str, t: Tables, out_dir: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
+    use_disk_state_store(spark)
     persons = accounts(t, PERSON).checkpoint(eager=True)
     table_dir = f"{out_dir}/state"
 

@@ -17,7 +17,7 @@ from shoplens.functions.columns import is_delivered
 from shoplens.plans.common import order_payment_totals
 from shoplens.session import work_dir
 from shoplens.sources.tables import Tables, table_path
-from shoplens.streaming.common import order_stream
+from shoplens.streaming.common import order_stream, use_disk_state_store
 
 
 def daily_revenue_stream(orders: DataFrame, paid: DataFrame) -> DataFrame:
@@ -34,6 +34,7 @@ def daily_revenue_stream(orders: DataFrame, paid: DataFrame) -> DataFrame:
 def run_daily_revenue(spark: SparkSession, orders_source: str, t: Tables, out_dir: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every order row available now; return the per-date result table."""
+    use_disk_state_store(spark)
     paid = order_payment_totals(t).select("order_id", "paid").checkpoint(eager=True)
     result_path = f"{out_dir}/daily_revenue"
 
