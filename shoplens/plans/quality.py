@@ -154,14 +154,17 @@ def referential_integrity_audit(t: Tables) -> DataFrame:
     """Per link: child rows with a key, rows whose key has no parent, and those distinct keys."""
     parts = []
     for child, ccol, parent, pcol in LINKS:
-        keys = distinct_rows(t.table(child), child).select(F.col(ccol).alias("_k")).filter(F.col("_k").isNotNull())
+        # Child rows are first counted per key (map-side partial counts), so a hot
+        # key such as a bestseller product is one row when it meets the parents.
+        keys = (distinct_rows(t.table(child), child).select(F.col(ccol).alias("_k")).filter(F.col("_k").isNotNull())
+                .groupBy("_k").agg(F.count(F.lit(1)).alias("_rows")))
         parents = (t.table(parent).select(F.col(pcol).alias("_k")).filter(F.col("_k").isNotNull())
                    .distinct().withColumn("_found", F.lit(True)))
         joined = keys.join(parents, "_k", "left")
         missing = F.col("_found").isNull()
-        summary = joined.agg(F.count(F.lit(1)).alias("child_rows"),
-                             F.count_if(missing).alias("orphan_rows"),
-                             F.count_distinct(F.when(missing, F.col("_k"))).alias("orphan_keys"))
+        summary = joined.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("child_rows"),
+                             F.coalesce(F.sum(F.when(missing, F.col("_rows"))), F.lit(0)).alias("orphan_rows"),
+                             F.count_if(missing).alias("orphan_keys"))
         parts.append(summary.select(F.lit(f"{child}.{ccol}").alias("child"),
                                     F.lit(f"{parent}.{pcol}").alias("parent"),
                                     F.col("child_rows").cast("long"), F.col("orphan_rows").cast("long"),
