@@ -111,7 +111,7 @@ def rfm_master_scores(delivered: DataFrame) -> DataFrame:
 
 
 def rfm_segments_master(scores: DataFrame) -> DataFrame:
-    """Contract columns of the scored master persons."""
+    """The published columns of the scored master persons."""
     return scores.select(PERSON, "last_purchase", "frequency", "monetary", "recency", "R", "F", "M", "segment")
 
 
