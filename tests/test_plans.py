@@ -22,7 +22,7 @@ PERSON_QUERIES = (
     "rfm_segments", "rfm_segment_summary", "rfm_segments_master", "churn_flags", "churn_rate",
     "customer_person_profile", "purchase_frequency", "cohort_retention", "churn_rate_history",
     "outreach_list", "winback_targets", "segment_revenue_share", "churn_rate_by_segment",
-    "repeat_purchase_interval",
+    "repeat_purchase_interval", "churn_risk_scores", "roc_points",
 )
 
 
