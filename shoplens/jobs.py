@@ -124,6 +124,7 @@ def delivery_by_state(spark, base_dir): return delivery.delivery_by_state(_t(spa
 def late_delivery_buckets(spark, base_dir): return delivery.late_delivery_buckets(_t(spark, base_dir))
 def late_review_slope(spark, base_dir): return delivery.late_review_slope(_t(spark, base_dir))
 def late_delivery_by_state(spark, base_dir): return delivery.late_delivery_by_state(_t(spark, base_dir))
+def seller_delivery_performance(spark, base_dir): return delivery.seller_delivery_performance(_t(spark, base_dir))
 def delivery_days_histogram(spark, base_dir): return delivery.delivery_days_histogram(_delivered(spark, base_dir))
 def delivery_days_by_review_score(spark, base_dir):
     return delivery.delivery_days_by_review_score(_delivered(spark, base_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import calendar_days, round_half_up
-from shoplens.plans.common import accounts, delivered_orders, reviews
+from shoplens.plans.common import accounts, delivered_orders, items, reviews
 from shoplens.sources.tables import Tables
 
 DELIVERED_AT = "order_delivered_customer_date"
@@ -73,6 +73,29 @@ def late_delivery_by_state(t: Tables) -> DataFrame:
             .orderBy(F.desc("late_pct"), F.asc_nulls_first("customer_state")))
 
 
+def seller_delivery_performance(t: Tables) -> DataFrame:
+    """Per seller: delivered orders with a promised date that hold one of its lines, the late
+    share, and the mean review score of those orders (to find the sellers behind late deliveries).
+
+    Seller and order meet as distinct (order, seller) pairs joined on the order id,
+    and only then group by seller with map-side partial counts: a seller with a
+    large share of all lines never becomes one join key.
+    """
+    late = F.col("late") > 0
+    pairs = items(t, "seller_id").select("order_id", "seller_id").distinct()
+    per_order = _late_orders(t).join(_review_totals(t), "order_id", "left")
+    agg = (pairs.join(per_order, "order_id").groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("delivered_orders"), F.count_if(late).alias("late_orders"),
+        F.sum("score_sum").alias("_s"), F.sum("scores").alias("_n")))
+    sellers = t.sellers.select("seller_id", "seller_state")
+    return (agg.join(sellers, "seller_id", "left")
+            .select("seller_id", "seller_state", "delivered_orders", "late_orders",
+                    round_half_up(F.col("late_orders") * F.lit(100).cast("decimal(3,0)")
+                                  / F.col("delivered_orders"), 1).alias("late_pct"),
+                    _exact_mean(F.col("_s"), F.col("_n"), 2).alias("avg_review_score"))
+            .orderBy(F.desc("late_pct"), F.desc("delivered_orders"), F.asc_nulls_first("seller_id")))
+
+
 def _late_orders(t: Tables, *columns: str) -> DataFrame:
     o = delivered_orders(t, DELIVERED_AT, PROMISED, *columns, require=(DELIVERED_AT, PROMISED))
     return o.select("order_id", *columns, calendar_days(PROMISED, DELIVERED_AT).alias("late"))
