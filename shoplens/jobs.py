@@ -78,9 +78,9 @@ def customer_person_profile(spark, base_dir): return customers.customer_person_p
 def rfm_segments(spark, base_dir): return rfm.rfm_segments(_t(spark, base_dir))
 
 
-def rfm_segment_summary(spark, base_dir):
-    # The summary is taken over materialised segments so it agrees with them on tied tiles.
-    return rfm.rfm_segment_summary(rfm.rfm_segments(_t(spark, base_dir)).checkpoint(eager=True))
+# The tiles come from checkpointed rankings, so the segments are fixed data: summaries
+# over them agree with the segments on tied values without another materialisation.
+def rfm_segment_summary(spark, base_dir): return rfm.rfm_segment_summary(rfm.rfm_segments(_t(spark, base_dir)))
 
 
 def rfm_segments_master(spark, base_dir): return rfm.rfm_segments_master(_scores(spark, base_dir))
@@ -91,12 +91,8 @@ def outreach_list(spark, base_dir): return rfm.outreach_list(_scores(spark, base
 def winback_targets(spark, base_dir): return rfm.winback_targets(_scores(spark, base_dir))
 
 
-def segment_revenue_share(spark, base_dir):
-    return rfm.segment_revenue_share(rfm.rfm_segments(_t(spark, base_dir)).checkpoint(eager=True))
-
-
-def churn_rate_by_segment(spark, base_dir):
-    return rfm.churn_rate_by_segment(rfm.rfm_segments(_t(spark, base_dir)).checkpoint(eager=True))
+def segment_revenue_share(spark, base_dir): return rfm.segment_revenue_share(rfm.rfm_segments(_t(spark, base_dir)))
+def churn_rate_by_segment(spark, base_dir): return rfm.churn_rate_by_segment(rfm.rfm_segments(_t(spark, base_dir)))
 
 
 # Cohorts
