@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import elapsed_days, month_key
-from shoplens.sources.tables import SCHEMAS, Tables, distinct_rows
+from shoplens.sources.tables import SCHEMAS, Tables, distinct_rows, one_row_per_key
 
 MASTER_COLUMNS = (
     SCHEMAS["shop_orders"].fieldNames()
@@ -32,10 +32,10 @@ MASTER_COLUMNS = (
 
 def master_table(t: Tables, columns: list[str] | None = None) -> DataFrame:
     """The master rows; ``columns`` prunes the output (and, through Catalyst, the scans)."""
-    orders = distinct_rows(t.orders, "shop_orders")
-    accounts = distinct_rows(t.customers, "shop_customers")
-    lines = distinct_rows(t.items, "shop_order_items").join(t.products, "product_id", "left")
-    pays = distinct_rows(t.payments, "shop_payments")
+    orders = one_row_per_key(t.orders, "shop_orders")
+    accounts = one_row_per_key(t.customers, "shop_customers")
+    lines = one_row_per_key(t.items, "shop_order_items").join(t.products, "product_id", "left")
+    pays = one_row_per_key(t.payments, "shop_payments")
     scores = distinct_rows(t.reviews.select("order_id", "review_id", "review_score"),
                            "shop_reviews").drop("review_id")
     master = (orders.join(accounts, "customer_id", "left")

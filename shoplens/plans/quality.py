@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import calendar_days, elapsed_days, is_delivered, percent, round_half_up
-from shoplens.sources.tables import ROW_KEYS, SCHEMAS, TABLE_NAMES, Tables, distinct_rows
+from shoplens.sources.tables import ROW_KEYS, SCHEMAS, TABLE_NAMES, Tables, distinct_rows, one_row_per_key
 
 ORDER_TIME = "order_purchase_timestamp"
 DELIVERED_AT = "order_delivered_customer_date"
 
 
 def _orders(t: Tables) -> DataFrame:
-    return distinct_rows(t.orders, "shop_orders")
+    return one_row_per_key(t.orders, "shop_orders")
 
 
 def order_null_audit(t: Tables) -> DataFrame:
@@ -156,7 +156,8 @@ def referential_integrity_audit(t: Tables) -> DataFrame:
     for child, ccol, parent, pcol in LINKS:
         # Child rows are first counted per key (map-side partial counts), so a hot
         # key such as a bestseller product is one row when it meets the parents.
-        keys = (distinct_rows(t.table(child), child).select(F.col(ccol).alias("_k")).filter(F.col("_k").isNotNull())
+        projected = t.table(child).select(*dict.fromkeys(ROW_KEYS[child] + (ccol,)))
+        keys = (distinct_rows(projected, child).select(F.col(ccol).alias("_k")).filter(F.col("_k").isNotNull())
                 .groupBy("_k").agg(F.count(F.lit(1)).alias("_rows")))
         parents = (t.table(parent).select(F.col(pcol).alias("_k")).filter(F.col("_k").isNotNull())
                    .distinct().withColumn("_found", F.lit(True)))

@@ -105,13 +105,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
 
 
 def distinct_rows(df: DataFrame, name: str) -> DataFrame:
-    """Drop exact repeats of an export; ``df`` is a projection that keeps the table's key.
+    """Drop exact repeats of a projection of an export that keeps the table's key.
 
     Rows that share a key are exact copies in these exports, so DISTINCT over
     the projected columns leaves one row per key. It groups on the columns
-    themselves and runs as a hash aggregation with a map-side partial step,
-    whereas keeping one row per key (``dropDuplicates(key)``) needs first() of
-    the string columns, which Spark can only sort-aggregate.
+    themselves and runs as a hash aggregation with a map-side partial step.
+    Project first: columns below a DISTINCT can no longer be pruned.
     """
     if name in UNIQUE_TABLES:
         return df
@@ -121,6 +120,18 @@ def distinct_rows(df: DataFrame, name: str) -> DataFrame:
     return df.distinct()
 
 
+def one_row_per_key(df: DataFrame, name: str) -> DataFrame:
+    """One row per key of a whole export whose columns are chosen later.
+
+    ``dropDuplicates(key)`` keeps first() of the other columns, and Catalyst
+    drops the ones no later step reads, so column pruning still reaches the
+    scan; a DISTINCT over all columns would read every column.
+    """
+    if name in UNIQUE_TABLES:
+        return df
+    return df.dropDuplicates(list(ROW_KEYS[name]))
+
+
 @dataclass
 class Tables:
     """Lazily loaded raw exports of one folder; nothing is read until a plan runs.

@@ -78,3 +78,22 @@ def test_person_rows_never_meet_in_one_task(spark, sf01, persons, name):
     df = getattr(jobs, name)(spark, sf01)
     assert single_task_rows(df) <= SINGLE_TASK_ROW_BOUND
     assert python_nodes(df) == []
+
+
+# Columns none of these queries reads: the scans must not read them either.
+UNREAD = {"order_approved_at", "order_delivered_carrier_date", "customer_city", "customer_zip_code_prefix",
+          "payment_type", "payment_installments", "price", "freight_value", "shipping_limit_date"}
+
+
+def scan_columns(df) -> list[set[str]]:
+    return [set(node.requiredSchema().fieldNames())
+            for name, node in _nodes(_final_plan(df)) if name == "FileSourceScanExec"]
+
+
+@pytest.mark.parametrize("name", ["monthly_revenue_master", "review_score_distribution", "churn_flags",
+                                  "delivery_by_state", "referential_integrity_audit", "order_null_audit"])
+def test_scans_read_only_the_columns_used(spark, sf01, name):
+    scans = scan_columns(getattr(jobs, name)(spark, sf01))
+    assert scans
+    for cols in scans:
+        assert not cols & UNREAD, f"{name} reads {sorted(cols & UNREAD)}"
