@@ -23,8 +23,13 @@ def _delivered(spark, base_dir) -> DataFrame:
     return master.delivered_rows(master.master_table(_t(spark, base_dir)))
 
 
+# The master columns RFM scoring reads; the master is built from just these.
+SCORE_COLUMNS = ["order_id", "order_status", "customer_unique_id", "order_purchase_timestamp", "payment_value"]
+
+
 def _scores(spark, base_dir) -> DataFrame:
-    return rfm.rfm_master_scores(_delivered(spark, base_dir))
+    delivered = master.delivered_rows(master.master_table(_t(spark, base_dir), SCORE_COLUMNS))
+    return rfm.rfm_master_scores(delivered)
 
 
 def _analysis(spark, base_dir) -> reports.Analysis:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import elapsed_days, month_key
-from shoplens.sources.tables import SCHEMAS, Tables, distinct_rows, one_row_per_key
+from shoplens.sources.tables import ROW_KEYS, SCHEMAS, Tables, distinct_rows, one_row_per_key
 
 MASTER_COLUMNS = (
     SCHEMAS["shop_orders"].fieldNames()
@@ -30,21 +30,51 @@ MASTER_COLUMNS = (
 )
 
 
+# Columns each derived master column is computed from.
+DERIVED_FROM = {"order_month": ("order_purchase_timestamp",),
+                "delivery_days": ("order_purchase_timestamp", "order_delivered_customer_date")}
+# Columns the joins need: order id, account id, product id.
+JOIN_COLUMNS = ("order_id", "customer_id", "product_id")
+
+
+def _part(df: DataFrame, name: str, wanted: set[str] | None) -> DataFrame:
+    """One export's rows for the master: all columns, or its key, join and wanted columns."""
+    if wanted is None:
+        return one_row_per_key(df, name)
+    keep = [c for c in df.columns if c in wanted or c in ROW_KEYS[name] or c in JOIN_COLUMNS]
+    return distinct_rows(df.select(*keep), name)
+
+
 def master_table(t: Tables, columns: list[str] | None = None) -> DataFrame:
-    """The master rows; ``columns`` prunes the output (and, through Catalyst, the scans)."""
-    orders = one_row_per_key(t.orders, "shop_orders")
-    accounts = one_row_per_key(t.customers, "shop_customers")
-    lines = one_row_per_key(t.items, "shop_order_items").join(t.products, "product_id", "left")
-    pays = one_row_per_key(t.payments, "shop_payments")
+    """The master rows; ``columns`` prunes the output.
+
+    Without ``columns`` every export keeps one row per key with all its
+    columns, and Catalyst prunes whatever later steps leave unread. With
+    ``columns`` each export is first cut to its key, its join columns and the
+    wanted columns, then de-duplicated by a hash DISTINCT; the key stays, so the
+    fan-out is the same.
+    """
+    wanted = None
+    if columns is not None:
+        wanted = set(columns)
+        for c in columns:
+            wanted.update(DERIVED_FROM.get(c, ()))
+    orders = _part(t.orders, "shop_orders", wanted)
+    accounts = _part(t.customers, "shop_customers", wanted)
+    lines = _part(t.items, "shop_order_items", wanted).join(_part(t.products, "shop_products", wanted),
+                                                           "product_id", "left")
+    pays = _part(t.payments, "shop_payments", wanted)
     scores = distinct_rows(t.reviews.select("order_id", "review_id", "review_score"),
                            "shop_reviews").drop("review_id")
     master = (orders.join(accounts, "customer_id", "left")
               .join(lines, "order_id", "left")
               .join(pays, "order_id", "left")
-              .join(scores, "order_id", "left")
-              .withColumn("order_month", month_key("order_purchase_timestamp"))
-              .withColumn("delivery_days", elapsed_days("order_purchase_timestamp",
-                                                        "order_delivered_customer_date")))
+              .join(scores, "order_id", "left"))
+    derived = {"order_month": month_key("order_purchase_timestamp"),
+               "delivery_days": elapsed_days("order_purchase_timestamp", "order_delivered_customer_date")}
+    for name, value in derived.items():
+        if wanted is None or name in wanted:
+            master = master.withColumn(name, value)
     return master.select(*(columns or MASTER_COLUMNS))
 
 
