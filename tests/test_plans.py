@@ -91,7 +91,8 @@ def scan_columns(df) -> list[set[str]]:
 
 
 @pytest.mark.parametrize("name", ["monthly_revenue_master", "review_score_distribution", "churn_flags",
-                                  "delivery_by_state", "referential_integrity_audit", "order_null_audit"])
+                                  "delivery_by_state", "referential_integrity_audit", "order_null_audit",
+                                  "seller_delivery_performance", "late_delivery_by_state"])
 def test_scans_read_only_the_columns_used(spark, sf01, name):
     scans = scan_columns(getattr(jobs, name)(spark, sf01))
     assert scans
