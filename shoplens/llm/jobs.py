@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import mixing, simhash
+from shoplens.llm import decontamination, lines, mixing, simhash
 from shoplens.llm.storage import read_table
 
 
@@ -18,3 +18,16 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def simhash_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of each document."""
     return simhash.simhash_groups(read_table(spark, base_dir, "documents"), shingle_words=3, max_distance=2)
+
+
+def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Benchmark passages found in each document."""
+    found = decontamination.contamination(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def line_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines that each document loses because many share them, and a digest of what is left."""
+    kept = lines.drop_repeated_lines(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
