@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, lines, mixing, simhash
-from shoplens.llm.storage import read_table
+from shoplens.llm import chat, decontamination, lines, mixing, simhash, warc
+from shoplens.llm.storage import read_table, written
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -31,3 +31,15 @@ def line_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines that each document loses because many share them, and a digest of what is left."""
     kept = lines.drop_repeated_lines(read_table(spark, base_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all web pages to WARC archives and return what a reader finds in them."""
+    archives = warc.write_archives(read_table(spark, base_dir, "pages"))
+    return warc.read_archives(archives, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")
+
+
+def conversation_round_trip(conversations: DataFrame) -> DataFrame:
+    """Write all conversations in the chat format and return digests of what a parser reads back."""
+    return chat.conversation_digests(written(chat.format_turns(conversations), "conversations"))
