@@ -135,7 +135,8 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
             yield pa.RecordBatch.from_arrays([*columns, pa.array(lines, pa.int64()), pa.array(dropped, pa.int64())],
                                              [*part.schema.names[:-1], "n_lines", "n_dropped"])
 
-    joined = docs.join(lost.select(F.col("id").alias("_lost_id"), F.col("keys").alias("_lost_keys")),
+    # A merge join at every size: what documents lose grows with them, so it is never sent to all tasks.
+    joined = docs.join(lost.select(F.col("id").alias("_lost_id"), F.col("keys").alias("_lost_keys")).hint("merge"),
                        F.col(id_column) == F.col("_lost_id"), "left").drop("_lost_id")
     schema = StructType([*docs.schema.fields, StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
     return joined.mapInArrow(run, schema)

@@ -110,8 +110,8 @@ def fingerprint_links(prints: DataFrame, max_distance: int, pairs_up_to: int = 8
     Variants shared by up to ``pairs_up_to`` fingerprints are joined pair by
     pair; larger groups are linked through the points around them.
     """
-    if not 1 <= max_distance <= 3:
-        raise ValueError("max_distance must be 1, 2 or 3")
+    if max_distance not in (1, 2):
+        raise ValueError("max_distance must be 1 or 2")
     variants = prints.select("print", F.explode(deletion_variants("print", max_distance)).alias("variant"))
     shared = variants.groupBy("variant").agg(F.count("*").alias("n")).filter("n > 1")
     met = written(variants.join(shared, "variant"), "variants")

@@ -47,7 +47,7 @@ def test_groups_match_all_pairs(spark):
     assert {i: r.component_id for i, r in rows.items()} == groups(prints, 2)
 
 
-@pytest.mark.parametrize("distance", [1, 2, 3])
+@pytest.mark.parametrize("distance", [1, 2])
 @pytest.mark.parametrize("pairs_up_to", [1, 8])
 def test_links_connect_what_all_pairs_connect(spark, distance, pairs_up_to):
     """Chains and crowds of near fingerprints, whether pairs are listed or linked through points around them."""
