@@ -2,13 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import chat, decontamination, lines, mixing, simhash, warc
+from shoplens.llm import chat, decontamination, language, lines, mixing, simhash, toxicity, warc
 from shoplens.llm.storage import read_table, written
 
 
+def _fold(folds: int) -> Column:
+    """The fold of a document, by the CRC-32 of its id as text."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of each document, learnt from the labels of four of five folds."""
+    docs, held_out = read_table(spark, base_dir, "documents").select("doc_id", "text"), _fold(5) == 0
+    model = toxicity.fit_toxicity(docs, read_table(spark, base_dir, "labels").filter(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending")
+
+
+def languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of each document, learnt from three of four folds."""
+    docs, held_out = read_table(spark, base_dir, "documents"), _fold(4) == 2
+    model = language.fit_languages(docs.filter(~held_out))
+    return language.predict_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that a mix by source weights takes from each document."""
     plan = mixing.mixing_plan(read_table(spark, base_dir, "documents"))
