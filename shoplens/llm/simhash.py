@@ -147,3 +147,15 @@ def simhash_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.col("id").alias(id_column),
         F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
         "component_id")
+
+
+def without_near_copies(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
+    """One document of each group of ``simhash_groups``: that with the smallest id, with all its columns.
+
+    Rows that share an id are one document, so one of them stays. Rows with a
+    null id can't be told apart and all stay.
+    """
+    first = (simhash_groups(docs, id_column, **options).filter(F.col(id_column) == F.col("component_id"))
+             .select(F.col(id_column).alias("_first_id")).distinct())
+    kept = docs.join(written(first, "firsts").hint("merge"), F.col(id_column) == F.col("_first_id"), "left_semi")
+    return kept.dropDuplicates([id_column]).unionByName(docs.filter(F.col(id_column).isNull()))

@@ -197,3 +197,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
 
     found = ArrayType(StructType([StructField("sentence", StringType()), StructField("score", DoubleType())]))
     return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("score", DoubleType()), StructField("offending", found)]))
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, text_column: str = "text", limit: float = 0.5) -> DataFrame:
+    """The rows that score below ``limit``, with their columns as they are. Null and empty texts are scored like others."""
+    sent, place = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, float] = {}
+        for batch in batches:
+            keep = [noisy_or(sent.value.sentence_scores(text.as_py(), known)) < limit for text in batch.column(place)]
+            yield batch.filter(pa.array(keep, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
