@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import chat, decontamination, language, lines, mixing, simhash, toxicity, warc
+from shoplens.llm import chat, decontamination, embeddings, language, lines, mixing, ngrams, simhash, toxicity, warc
 from shoplens.llm.storage import read_table, written
 
 
@@ -54,6 +54,18 @@ def line_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
 
 
+def model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log10 probability of each document under a language model of six of seven folds."""
+    docs, held_out = read_table(spark, base_dir, "documents"), _fold(7) == 2
+    scored = ngrams.score_ngrams(docs, ngrams.fit_ngrams(docs.filter(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def embedding_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and group of each embedding among those with a cosine of 0.95 or more."""
+    return embeddings.embedding_groups(read_table(spark, base_dir, "embeddings"), threshold=0.95)
+
+
 def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write all web pages to WARC archives and return what a reader finds in them."""
     archives = warc.write_archives(read_table(spark, base_dir, "pages"))
