@@ -18,29 +18,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.storage import written
 
-END = b"\n"  # ends every text and comes before every first word; no word holds it
+END = b"\xff"  # ends every text and comes before every first word; no UTF-8 text holds it
+BLANK = b"\x20\x09\x0a\x0b\x0c\x0d"
 SLOT_BITS = 12
 BITS_PER_ENTRY, PROBES = 12, 3
 LEVELS = np.unique(np.ceil(np.sqrt(2.0) ** np.arange(100))).astype(np.int64)  # the smallest count of each level
 COUNTS = np.concatenate([[0.0], (LEVELS[:-1] + LEVELS[1:] - 1) / 2])  # the count that a level stands for
-_PIECE = 1 << 23  # bytes of text handled together
-
-
-class _Hashes(dict):
-    """Hashes of words, remembered for the frequent ones."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
+_PIECE = 1 << 22  # bytes of text handled together
 
 
 def _mixed(a: np.ndarray) -> np.ndarray:
@@ -65,16 +55,37 @@ def _pieces(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.Recor
             yield batch.slice(start)
 
 
-def _tokens(texts: pa.Array, known: _Hashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all tokens, of the token before each, and the number of tokens of each text."""
-    end, hashes, sizes = known[END], [], []
-    for text in texts:
-        words = (text.as_py() or "").encode().lower().split()
-        hashes += map(known.__getitem__, words)
-        hashes.append(end)
-        sizes.append(len(words) + 1)
-    words = np.array(hashes, dtype=np.uint64)
-    return words, np.concatenate([np.array([end], np.uint64), words[:-1]]), np.array(sizes)
+class _Words:
+    """Hashes of words as sums of a number per byte times a power of ``STEP``, found for all words of a piece at once.
+
+    A-Z have the numbers of a-z, and blanks have none.
+    """
+
+    STEP = 0x9E3779B97F4A7C13
+
+    def __init__(self) -> None:
+        self.codes = np.random.default_rng(3).integers(1, 1 << 63, 256).astype(np.uint64)
+        self.codes[ord("A"):ord("Z") + 1] = self.codes[ord("a"):ord("z") + 1]
+        self.codes[list(BLANK)] = 0
+        self.powers = self.inverse = np.ones(0, np.uint64)
+
+    def _reach(self, length: int) -> None:
+        if length > len(self.powers):
+            step = np.array([self.STEP, pow(self.STEP, -1, 1 << 64)], np.uint64)
+            self.powers, self.inverse = (np.cumprod(np.full(length, x, np.uint64)) for x in step)
+
+    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of all tokens, of the token before each, and the number of tokens of each text."""
+        texts = texts.cast(pa.binary()).fill_null(b"").to_pylist()
+        data = np.frombuffer((b" " + END + b" ").join([*texts, b""]), np.uint8)
+        self._reach(len(data))
+        codes = self.codes[data]
+        edges = np.flatnonzero(np.diff(codes != 0, prepend=False))
+        starts, ends = edges[::2], edges[1::2]
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * self.powers[:len(data)])])
+        words = _mixed((sums[ends] - sums[starts]) * self.inverse[starts])
+        last = np.flatnonzero(data[starts] == END[0])
+        return words, np.concatenate([words[-1:], words[:-1]]), np.diff(last, prepend=-1)
 
 
 def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,9 +108,9 @@ def _counted(texts: DataFrame) -> DataFrame:
         return out.filter(pa.array(np.diff(edges) > 0))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, held, words, pairs = _Hashes(), 0, [], []
+        hashes, held, words, pairs = _Words(), 0, [], []
         for piece in _pieces(batches, 0):
-            now, before, _ = _tokens(piece.column(0), known)
+            now, before, _ = hashes.tokens(piece.column(0))
             words.append(now)
             pairs.append(_pairs(before, now))
             held += len(now)
@@ -233,12 +244,13 @@ def _read_part(texts: DataFrame, part: Broadcast, frequent: Broadcast, model: tu
     log_total = np.log10(model[0] + model[1] + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, (common, counts) = _Hashes(), frequent.value
+        hashes, (common, counts) = _Words(), frequent.value
         for piece in _pieces(batches, 1):
-            words, before, sizes = _tokens(piece.column(1), known)
+            words, before, sizes = hashes.tokens(piece.column(1))
             ends = np.cumsum(sizes)
             distinct, inverse = np.unique(words, return_inverse=True)
-            levels = np.stack([part.value.levels(distinct)[inverse], part.value.levels(_pairs(before, words))])
+            pairs, pair_inverse = np.unique(_pairs(before, words), return_inverse=True)
+            levels = np.stack([part.value.levels(distinct)[inverse], part.value.levels(pairs)[pair_inverse]])
             if piece.column(2).null_count == 0:
                 levels |= np.frombuffer(b"".join(piece.column(2).to_pylist()), np.uint8).reshape(-1, 2).T
             if not last:
