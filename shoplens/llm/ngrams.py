@@ -217,17 +217,13 @@ class FilterPart:
         return out
 
 
-def _filter_parts(model: NgramModel, max_bytes: int) -> Iterator[FilterPart]:
-    """The filter in parts of at most ``max_bytes``, or one slot."""
-    first, edges, data = 0, [0], []
-    for row in model.slots.orderBy("slot").toLocalIterator():
-        if data and edges[-1] + len(row.bits) > max_bytes:
-            yield FilterPart(first, np.array(edges), b"".join(data))
-            first, edges, data = row.slot, [0], []
-        edges += [edges[-1]] * (row.slot - first + 1 - len(edges))
+def _filter_part(slots: DataFrame, first: int, after: int) -> FilterPart:
+    """The filter of the slots from ``first`` to before ``after``."""
+    sizes, data = np.zeros(after - first, np.int64), []
+    for row in slots.filter(F.col("slot").between(first, after - 1)).orderBy("slot").toLocalIterator():
+        sizes[row.slot - first] = len(row.bits)
         data.append(bytes(row.bits))
-        edges.append(edges[-1] + len(row.bits))
-    yield FilterPart(first, np.array(edges), b"".join(data))
+    return FilterPart(first, np.concatenate([[0], np.cumsum(sizes)]), b"".join(data))
 
 
 def _log_probability(words: np.ndarray, pairs: np.ndarray, sizes: np.ndarray, model: tuple[int, int, float]) -> np.ndarray:
@@ -288,14 +284,15 @@ def score_ngrams(docs: DataFrame, model: NgramModel, id_column: str = "doc_id",
     order = np.argsort(keys)
     frequent = spark.sparkContext.broadcast((keys[order], top["n"].to_numpy(np.int64)[order]))
     scored = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.lit(None).cast("binary").alias("levels"))
-    numbers, parts = (model.tokens, model.distinct, model.strength), _filter_parts(model, max_filter_bytes)
-    part = next(parts)
-    while part is not None:
-        sent, after = spark.sparkContext.broadcast(part), next(parts, None)
-        scored = _read_part(scored, sent, frequent, numbers, after is None)
-        if after is None:
+    numbers, slots = (model.tokens, model.distinct, model.strength), 1 << SLOT_BITS
+    size = model.slots.agg(F.sum(F.octet_length("bits"))).first()[0] or 0
+    parts = min(slots, size // max_filter_bytes + 1)  # slots are of equal size, but for chance
+    for i in range(parts):
+        sent = spark.sparkContext.broadcast(_filter_part(model.slots, slots * i // parts, slots * (i + 1) // parts))
+        scored = _read_part(scored, sent, frequent, numbers, i == parts - 1)
+        if i == parts - 1:
             scored = scored.withColumn("row", F.monotonically_increasing_id())
-        scored, part = written(scored, "scores"), after
+        scored = written(scored, "scores")
         sent.destroy()
 
     total = F.lit(float(model.tokens + model.distinct + 1))
