@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.plans import churn, cohort, customers, delivery, master, models, quality, reports, revenue, rfm
-from shoplens.session import work_dir
+from shoplens.session import job_dir, work_dir
 from shoplens.sources.tables import Tables
 
 
@@ -23,12 +23,10 @@ def _delivered(spark, base_dir) -> DataFrame:
     return master.delivered_rows(master.master_table(_t(spark, base_dir)))
 
 
-# The master columns RFM scoring reads; the master is built from just these.
-SCORE_COLUMNS = ["order_id", "order_status", "customer_unique_id", "order_purchase_timestamp", "payment_value"]
 
 
 def _scores(spark, base_dir) -> DataFrame:
-    delivered = master.delivered_rows(master.master_table(_t(spark, base_dir), SCORE_COLUMNS))
+    delivered = master.delivered_rows(master.master_table(_t(spark, base_dir), rfm.MASTER_COLUMNS))
     return rfm.rfm_master_scores(delivered)
 
 
@@ -102,6 +100,7 @@ def churn_rate_by_segment(spark, base_dir): return rfm.churn_rate_by_segment(rfm
 
 # Cohorts
 def cohort_retention(spark, base_dir): return cohort.cohort_retention(_t(spark, base_dir))
+def state_cohort_retention(spark, base_dir): return cohort.state_cohort_retention(_t(spark, base_dir))
 def cohort_retention_matrix(spark, base_dir): return cohort.cohort_retention_matrix(_delivered(spark, base_dir))
 def cohort_revenue_retention(spark, base_dir): return cohort.cohort_revenue_retention(_t(spark, base_dir))
 
@@ -156,6 +155,9 @@ def churn_recency_auc(spark, base_dir): return models.churn_recency_auc(_analysi
 # Summary and report runs
 def business_summary(spark, base_dir): return reports.business_summary(_analysis(spark, base_dir))
 def chart_data_export(spark, base_dir): return reports.chart_data_export(_t(spark, base_dir), work_dir(spark, "charts"))
-def sql_report_run(spark, base_dir): return reports.sql_report_run(_t(spark, base_dir), work_dir(spark, "sql-report"))
+def sql_report_run(spark, base_dir, out_dir=None):
+    return reports.sql_report_run(_t(spark, base_dir), out_dir or job_dir(spark, "sql-report", base_dir))
+
+
 def notebook_report_run(spark, base_dir):
     return reports.notebook_report_run(_t(spark, base_dir), work_dir(spark, "notebook-report"))

@@ -61,7 +61,7 @@ def roc_auc(df: DataFrame, label: str, score: str, group: list[str] | None = Non
         cum = cum.join(F.broadcast(firsts), group).withColumn("cum_neg", F.col("cum_neg") - F.col("_start"))
     below = F.col("cum_neg") - F.col("neg")
     agg = cum.groupBy(*group).agg(
-        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
+        F.coalesce(F.sum("pos"), F.lit(0)).alias("positives"), F.coalesce(F.sum("neg"), F.lit(0)).alias("negatives"),
         F.sum(F.col("pos") * (below + F.col("neg") * 0.5)).alias("_wins"))
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                  F.col("_wins") / (F.col("positives") * F.col("negatives")))

@@ -111,8 +111,8 @@ def churn_rate_history(t: Tables, days: int = 90) -> DataFrame:
     first = bought.groupBy(PERSON).agg(F.min("d").alias("first_d"))
     newcomers = (first.groupBy(F.add_months(F.trunc("first_d", "month"), 1).alias("cut"))
                  .agg(F.count(F.lit(1)).alias("new")))
-    window_cuts = F.sequence(F.add_months(F.trunc("d", "month"), 1),
-                             F.trunc(F.date_add("d", days + 1), "month"), F.expr("INTERVAL 1 MONTH"))
+    next_cut = F.add_months(F.trunc("d", "month"), 1)
+    window_cuts = F.sequence(next_cut, F.greatest(next_cut, F.trunc(F.date_add("d", days + 1), "month")), F.expr("INTERVAL 1 MONTH"))
     active = (bought.select(PERSON, F.explode(window_cuts).alias("cut"))
               .filter(F.col("cut") <= F.date_add("d", days + 1)).distinct()
               .groupBy("cut").agg(F.count(F.lit(1)).alias("active")))

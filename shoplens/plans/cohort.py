@@ -51,6 +51,24 @@ def cohort_retention(t: Tables) -> DataFrame:
             .orderBy("cohort_month", F.asc_nulls_first("period_number")))
 
 
+def state_cohort_retention(t: Tables, periods: int = 7) -> DataFrame:
+    """Cohort retention in months 0..periods-1, split by the customer state of each person's first purchase."""
+    o = delivered_orders(t, "order_id", "customer_id", "order_purchase_timestamp", require=("order_purchase_timestamp",))
+    months = (o.join(accounts(t, PERSON, "customer_state"), "customer_id")
+              .groupBy(PERSON, month_index("order_purchase_timestamp").alias("_month"))
+              .agg(F.min(F.struct("order_purchase_timestamp", "order_id", "customer_state")).alias("_order")))
+    first = months.groupBy(PERSON).agg(F.min("_month").alias("_cohort"), F.min("_order").getField("customer_state").alias("customer_state"))
+    cohorts = (months.join(first, PERSON).withColumn("period_number", (F.col("_month") - F.col("_cohort")).cast("int"))
+               .filter(F.col("period_number") < periods)
+               .groupBy("customer_state", "_cohort", "period_number").agg(F.count(F.lit(1)).alias("customers")))
+    # One row per state, cohort and period from here on.
+    size = F.max(F.when(F.col("period_number") == 0, F.col("customers"))).over(Window.partitionBy("customer_state", "_cohort"))
+    return (cohorts.withColumn("cohort_size", size)
+            .select("customer_state", _month_label(F.col("_cohort")).alias("cohort_month"), "period_number", "customers", "cohort_size",
+                    round_half_up(F.col("customers") * F.lit(100).cast("decimal(3,0)") / F.col("cohort_size"), 1).alias("retention_pct"))
+            .orderBy(F.asc_nulls_first("customer_state"), "cohort_month", "period_number"))
+
+
 def cohort_revenue_retention(t: Tables, periods: int = 7) -> DataFrame:
     """Revenue of each first-purchase cohort in months 0..periods-1, beside the person counts.
 

@@ -34,7 +34,7 @@ def _review_totals(t: Tables) -> DataFrame:
 
 def _exact_mean(total: F.Column, count: F.Column, digits: int) -> F.Column:
     """Round total / count halves away from zero, computed in decimal (no float tie errors)."""
-    return F.round(total.cast("decimal(38,0)") / F.nullif(count, F.lit(0)), digits).cast("double")
+    return F.round(total.cast("decimal(20,0)") / F.nullif(count, F.lit(0)), digits).cast("double")
 
 
 def delivery_by_state(t: Tables) -> DataFrame:

@@ -19,7 +19,8 @@ over the scored test rows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -69,9 +70,13 @@ def fit_logistic(split: DataFrame, features=FEATURES, max_iter: int = 500, c: fl
 
 
 def fit_forest(split: DataFrame, features=FEATURES, trees: int = 100, seed: int = 42,
-               max_depth: int = 12, max_bins: int = 64) -> PipelineModel:
-    """Fit a random forest of Gini trees on the raw training features."""
-    train = _training_rows(split, features)
+               max_depth: int = 12, max_bins: int = 64, partitions: int = 32) -> PipelineModel:
+    """Fit a random forest of Gini trees on the raw training features.
+
+    The forest samples rows by partition and position, so these are fixed: the
+    same persons and seed give the same trees.
+    """
+    train = _training_rows(split, features).repartition(partitions, PERSON).sortWithinPartitions(PERSON)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(features), outputCol="features"),
         RandomForestClassifier(numTrees=trees, seed=seed, impurity="gini", featureSubsetStrategy="sqrt",
@@ -94,20 +99,29 @@ def test_scores(model: PipelineModel, split: DataFrame, features=FEATURES) -> Da
 
 @dataclass
 class ChurnModels:
-    """The split, both fitted models and their test scores, computed once and reused."""
+    """The split, and both models with their test scores, each fitted when first used."""
 
     split: DataFrame
-    lr: PipelineModel
-    rf: PipelineModel
-    lr_scores: DataFrame
-    rf_scores: DataFrame
-    extra: dict = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, scores: DataFrame, labels: DataFrame) -> "ChurnModels":
-        split = churn_split(scores, labels)
-        lr, rf = fit_logistic(split), fit_forest(split)
-        return cls(split, lr, rf, test_scores(lr, split), test_scores(rf, split))
+    def of(cls, scores: DataFrame, labels: DataFrame) -> "ChurnModels":
+        return cls(churn_split(scores, labels))
+
+    @cached_property
+    def lr(self) -> PipelineModel:
+        return fit_logistic(self.split)
+
+    @cached_property
+    def rf(self) -> PipelineModel:
+        return fit_forest(self.split)
+
+    @cached_property
+    def lr_scores(self) -> DataFrame:
+        return test_scores(self.lr, self.split)
+
+    @cached_property
+    def rf_scores(self) -> DataFrame:
+        return test_scores(self.rf, self.split)
 
     def both_scores(self) -> DataFrame:
         return (self.lr_scores.withColumn("model", F.lit(LR_NAME))

@@ -1,13 +1,14 @@
 """End-to-end report runs that write named result sets, and the headline summary.
 
 Each result set is written to ``<out_dir>/<name>`` with overwrite semantics, so
-a rerun replaces results instead of appending. A set whose write committed
-(Spark's ``_SUCCESS`` marker) is skipped on resume, so a run stopped half way
-continues where it stopped. The manifest counts rows from the written sets.
+a rerun replaces results instead of appending. A run that was stopped half way
+continues where it stopped if its sources are still the same; after a finished
+run everything is written anew. The manifest counts rows from the written sets.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,30 +16,25 @@ from pyspark.sql import functions as F
 
 from shoplens.plans import churn, cohort, delivery, master, models, quality, revenue, rfm
 from shoplens.plans.customers import purchase_frequency
-from shoplens.sources.tables import Tables
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def write_result(spark: SparkSession, df: DataFrame, path: str, resume: bool = False) -> None:
-    """Write one result set (overwrite); with ``resume``, keep a set already committed."""
-    if resume and _exists(spark, f"{path}/_SUCCESS"):
-        return
-    df.write.mode("overwrite").parquet(path)
+from shoplens.sources.marks import read_mark, source_state, write_mark
+from shoplens.sources.tables import TABLE_NAMES, Tables, table_path
 
 
 def write_results(spark: SparkSession, out_dir: str, results: list[tuple[str, Callable[[], DataFrame]]],
-                  resume: bool = False) -> DataFrame:
-    """Write each (name, builder) under ``out_dir``/name and return the (result_name, rows) manifest."""
-    rows = []
+                  run: str | None = None) -> DataFrame:
+    """Write each (name, builder) under ``out_dir``/name and return the (result_name, rows) manifest.
+
+    With ``run``, a set that this run has already written is kept.
+    """
+    rows, base = [], out_dir.rstrip("/")
     for name, build in results:
-        path = f"{out_dir.rstrip('/')}/{name}"
-        if not (resume and _exists(spark, f"{path}/_SUCCESS")):
-            write_result(spark, build(), path)
+        path, mark = f"{base}/{name}", f"{base}/marks/{name}"
+        if run is None or read_mark(spark, mark) != run:
+            if run is not None:
+                write_mark(spark, mark, "unfinished")
+            build().write.mode("overwrite").parquet(path)
+            if run is not None:
+                write_mark(spark, mark, run)
         rows.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "result_name string, rows bigint")
 
@@ -65,7 +61,10 @@ class Analysis:
     @property
     def scores(self) -> DataFrame:
         if self._scores is None:
-            self._scores = rfm.rfm_master_scores(self.delivered).checkpoint(eager=True)
+            # Without a written master, build only the columns that scoring reads.
+            rows = self.delivered if self._master is not None or self.master_path else master.delivered_rows(
+                master.master_table(self.t, rfm.MASTER_COLUMNS))
+            self._scores = rfm.rfm_master_scores(rows).checkpoint(eager=True)
         return self._scores
 
     @property
@@ -77,7 +76,7 @@ class Analysis:
     @property
     def models(self) -> models.ChurnModels:
         if self._models is None:
-            self._models = models.ChurnModels.fit(self.scores, self.labels)
+            self._models = models.ChurnModels.of(self.scores, self.labels)
         return self._models
 
 
@@ -141,17 +140,26 @@ def sql_report_results(t: Tables) -> list[tuple[str, Callable[[], DataFrame]]]:
     ]
 
 
-def sql_report_run(t: Tables, out_dir: str, resume: bool = True) -> DataFrame:
-    """Run the database report end to end, writing each result; resumable."""
+def sql_report_run(t: Tables, out_dir: str) -> DataFrame:
+    """Run the database report end to end, writing each result.
+
+    A run stopped half way over the same sources goes on; any other call
+    replaces all results.
+    """
     spark = t.spark
     base = out_dir.rstrip("/")
+    state, stopped = source_state(spark, [table_path(t.base_dir, name, t.fmt) for name in TABLE_NAMES]), read_mark(spark, f"{base}/marks/run")
+    run = stopped if stopped and stopped.startswith(f"{state} ") else f"{state} {uuid.uuid4().hex}"
+    write_mark(spark, f"{base}/marks/run", run)
     results = []
     for name, build in sql_report_results(t):
         if build is None:
             def build(p=f"{base}/rfm_segments"):
                 return rfm.rfm_segment_summary(spark.read.parquet(p))
         results.append((name, build))
-    return write_results(spark, out_dir, results, resume=resume)
+    manifest = write_results(spark, out_dir, results, run)
+    write_mark(spark, f"{base}/marks/run", "finished")
+    return manifest
 
 
 def notebook_report_run(t: Tables, out_dir: str) -> DataFrame:
@@ -165,14 +173,14 @@ def notebook_report_run(t: Tables, out_dir: str) -> DataFrame:
     spark = t.spark
     results: list[tuple[str, Callable[[], DataFrame]]] = [
         ("table_profile", lambda: quality.table_profile(t)),
-        ("seller_profile", lambda: quality.table_profile(t, ("shop_sellers",))),
         ("order_column_null_profile", lambda: quality.order_column_null_profile(t)),
         ("order_status_counts", lambda: quality.order_status_counts(t)),
         ("order_first_last_date", lambda: quality.order_first_last_date(t)),
         ("master_row_counts", lambda: master.master_row_counts(a.master)),
     ]
     manifest = write_results(spark, base, results)
-    charts = write_results(spark, f"{base}/charts", chart_results(a))
+    quality.table_profile(t, ("shop_sellers",)).write.mode("overwrite").parquet(f"{base}/seller_profile")
+    charts = write_results(spark, base, [("chart_data_export", lambda: write_results(spark, f"{base}/charts", chart_results(a)))])
     later: list[tuple[str, Callable[[], DataFrame]]] = [
         ("rfm_segments_master", lambda: rfm.rfm_segments_master(a.scores)),
         ("churn_labels_master", lambda: a.labels),

@@ -105,7 +105,7 @@ def revenue_by_payment_type(t: Tables) -> DataFrame:
     return (agg.select(
         "payment_type", "orders", F.round("v", 2).cast(MONEY).alias("total_revenue"),
         round_half_up(F.col("v") / F.nullif(F.col("nv"), F.lit(0)), 2).alias("avg_order_value"),
-        round_half_up(F.col("i").cast("decimal(38,0)") / F.nullif(F.col("ni"), F.lit(0)), 1).alias("avg_installments"))
+        round_half_up(F.col("i").cast("decimal(20,0)") / F.nullif(F.col("ni"), F.lit(0)), 1).alias("avg_installments"))
         .orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_first("payment_type")))
 
 
@@ -126,22 +126,16 @@ def monthly_order_volume(t: Tables) -> DataFrame:
             .orderBy("order_month"))
 
 
-def approx_monthly_unique_customers(t: Tables, exact_below: int = 1000, rsd: float = 0.01) -> DataFrame:
-    """Per month, an estimate of distinct buying persons: HyperLogLog++, exact for small months.
+def approx_monthly_unique_customers(t: Tables, log_entries: int = 14) -> DataFrame:
+    """Per month, an estimate of distinct buying persons from one theta sketch.
 
-    The sketch needs no shuffle of (month, person) pairs. With relative standard
-    deviation 1% the 5% error bound holds far beyond 95% of months. Months whose
-    estimate is near or below ``exact_below`` are recounted exactly; they are
-    small by definition, so the recount is cheap.
+    The sketch keeps 2 ** ``log_entries`` hashes: up to that many persons the
+    count is exact, beyond it the standard error is under 1%. No (month, person)
+    pairs are shuffled.
     """
-    base = _monthly_delivered_with_persons(t)
-    est = base.groupBy("order_month").agg(F.approx_count_distinct("customer_unique_id", rsd).alias("est"))
-    small = est.filter(F.col("est") < int(exact_below * 1.25)).select("order_month")
-    exact = (base.join(F.broadcast(small), "order_month")
-             .groupBy("order_month").agg(F.count_distinct("customer_unique_id").alias("exact")))
-    return (est.join(exact, "order_month", "left")
-            .select("order_month", F.coalesce("exact", "est").cast("long").alias("approx_customers"))
-            .orderBy("order_month"))
+    sketch = F.theta_sketch_estimate(F.theta_sketch_agg("customer_unique_id", log_entries))
+    return (_monthly_delivered_with_persons(t).groupBy("order_month")
+            .agg(F.coalesce(sketch, F.lit(0)).cast("long").alias("approx_customers")).orderBy("order_month"))
 
 
 def avg_first_payment_per_order(t: Tables) -> DataFrame:

@@ -67,11 +67,15 @@ def rfm_segment_summary(rfm: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customers"),
         round_half_up(F.avg("recency"), 0).alias("avg_recency_days"),
         round_half_up(F.avg("frequency"), 1).alias("avg_orders"),
-        round_half_up(F.avg("monetary"), 0).alias("avg_revenue_brl"),
+        round_half_up(F.sum("monetary").cast("decimal(24,2)") / F.count("monetary").cast("decimal(12,0)"), 0).alias("avg_revenue_brl"),
         round_half_up(F.sum("monetary"), 0).alias("total_revenue_brl"))
         .orderBy(F.desc("customers"), "segment"))
 
 
+# The columns of the master table that scoring reads.
+MASTER_COLUMNS = ["order_id", "order_status", PERSON, "order_purchase_timestamp", "payment_value"]
+
+
 def rfm_master_values(delivered: DataFrame) -> DataFrame:
     """Per person of the delivered master rows: last purchase, frequency, monetary, recency, snapshot.
 

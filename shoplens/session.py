@@ -8,6 +8,7 @@ gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -19,6 +20,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -72,3 +74,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared checkpoint folder for one job run."""
     root = ensure_checkpoint_dir(spark)
     return f"{root.rstrip('/')}/shoplens-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def job_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder of a job over one source, the same in every application, so that a stopped run can go on.
+
+    It lies below the configured ``spark.checkpoint.dir``; without that setting,
+    below the session's own checkpoint folder.
+    """
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
+    return f"{root.rstrip('/')}/shoplens-{name}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}"

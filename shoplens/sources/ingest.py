@@ -4,8 +4,8 @@ Each export is read with its declared schema (order timestamps as
 ``timestamp_ntz``). A row missing a required value goes to the quarantine
 table with its table name, the reason and the row as JSON, and nowhere else;
 the other rows are written once each (whole-row distinct). Every table is
-written with overwrite semantics and its commit marker is checked on resume,
-so a rerun or a run resumed after a stop leaves the same tables and counts.
+written with overwrite semantics. A table already written is kept on a rerun only
+if the files of its export are still the same; one that has grown is written anew.
 """
 
 from __future__ import annotations
@@ -13,14 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.session import work_dir
-from shoplens.sources.tables import REQUIRED_COLUMNS, TABLE_NAMES, read_table
-
-
-def _committed(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+from shoplens.session import job_dir
+from shoplens.sources.marks import read_mark, source_state, write_mark
+from shoplens.sources.tables import REQUIRED_COLUMNS, TABLE_NAMES, read_table, table_path
 
 
 def rejection_reason(name: str) -> F.Column:
@@ -33,8 +28,10 @@ def ingest_table(spark: SparkSession, source_dir: str, target_dir: str, name: st
                  resume: bool = True) -> None:
     """Write one export's clean table and its quarantined rows."""
     table_out = f"{target_dir}/tables/{name}"
-    if resume and _committed(spark, table_out):
+    mark, state = f"{target_dir}/marks/{name}", source_state(spark, [table_path(source_dir, name, fmt)])
+    if resume and read_mark(spark, mark) == state:
         return
+    write_mark(spark, mark, "unfinished")
     raw = read_table(spark, source_dir, name, fmt)
     tagged = raw.withColumn("_reason", rejection_reason(name))
     rejected = tagged.filter(F.col("_reason").isNotNull()).select(
@@ -43,6 +40,7 @@ def ingest_table(spark: SparkSession, source_dir: str, target_dir: str, name: st
     rejected.write.mode("overwrite").parquet(f"{target_dir}/quarantine/{name}")
     tagged.filter(F.col("_reason").isNull()).drop("_reason").distinct() \
         .write.mode("overwrite").parquet(table_out)
+    write_mark(spark, mark, state)
 
 
 def ingest_raw_exports(spark: SparkSession, source_dir: str, target_dir: str, fmt: str = "parquet",
@@ -59,5 +57,5 @@ def ingest_raw_exports(spark: SparkSession, source_dir: str, target_dir: str, fm
         counts, "table_name string, rows_read bigint, rows_rejected bigint, rows_written bigint, rows_repeated bigint")
 
 
-def ingest_raw_exports_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ingest_raw_exports(spark, base_dir, work_dir(spark, "ingest"))
+def ingest_raw_exports_job(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    return ingest_raw_exports(spark, base_dir, target_dir or job_dir(spark, "ingest", base_dir))

@@ -99,7 +99,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
     location = path or table_path(base_dir, name, fmt)
     reader = spark.read.schema(SCHEMAS[name])
     if fmt == "csv":
-        reader = reader.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+        reader = reader.options(header=True, multiLine=True, escape='"', enforceSchema=False, mode="FAILFAST").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         return reader.csv(location)
     return reader.format(fmt).load(location)
 
@@ -156,6 +156,11 @@ class Tables:
         missing = {n: spark.createDataFrame([], SCHEMAS[n]) for n in TABLE_NAMES if n not in frames}
         return cls(spark, "", overrides={**missing, **frames})
 
+    @classmethod
+    def from_database(cls, spark: SparkSession, database: str) -> "Tables":
+        """The exports as tables of a catalog database."""
+        return cls(spark, "", overrides={n: spark.table(f"{database}.{n}") for n in TABLE_NAMES})
+
     orders = property(lambda self: self.table("shop_orders"))
     customers = property(lambda self: self.table("shop_customers"))
     items = property(lambda self: self.table("shop_order_items"))

@@ -179,3 +179,13 @@ def test_repeat_purchase_gaps_equal_a_brute_force_count(spark):
             expected[label] += 1
     assert got == expected
     assert sum(got.values()) == 7
+
+
+def test_means_are_rounded_once(spark):
+    """4.49499975 is 4.49, not 4.495 and then 4.5."""
+    df = spark.createDataFrame([(90345, 20099)], "total long, n long")
+    assert df.select(delivery._exact_mean(F.col("total"), F.col("n"), 2)).first()[0] == 4.49
+
+
+def test_churn_history_with_a_short_window(spark, sf01):
+    assert churn.churn_rate_history(Tables(spark, sf01), days=20).filter("churned > customers").count() == 0

@@ -19,7 +19,7 @@ from shoplens.sources.tables import Tables
 def fitted(spark, sf01):
     scores = rfm.rfm_master_scores(master.delivered_rows(master.master_table(Tables(spark, sf01)))).checkpoint()
     labels = churn.churn_labels_master(scores)
-    return models.ChurnModels.fit(scores, labels), scores, labels
+    return models.ChurnModels.of(scores, labels), scores, labels
 
 
 def brute_auc(rows):
@@ -132,3 +132,15 @@ def test_risk_scores_cover_every_person(fitted):
     assert risk.count() == scores.count()
     test_rows = [(r.churned, r.churn_probability) for r in risk.filter("is_test").collect()]
     assert brute_auc(test_rows) >= 0.98
+
+
+def test_forest_gives_equal_rows_for_equal_splits(fitted):
+    ready, scores, labels = fitted
+    again = models.ChurnModels.of(scores.repartition(5), labels)
+    assert sorted(again.rf_scores.collect()) == sorted(ready.rf_scores.collect())
+    assert "lr" not in vars(again)  # only the model in use is fitted
+
+
+def test_auc_of_no_rows(spark):
+    empty = spark.createDataFrame([], "churned int, recency int")
+    assert tuple(roc_auc(empty, "churned", "recency").first()) == (0, 0, None)

@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens.plans import reports
 from shoplens.reference import reference_sql
 from shoplens.sources.ingest import ingest_raw_exports
 from shoplens.sources.tables import SCHEMAS, TABLE_NAMES, Tables, read_table
@@ -75,14 +76,63 @@ def test_ingest_counts_quarantine_and_rerun(spark, sf01):
 def test_upsert_is_independent_of_split_order_and_replay(spark, sf01):
     orders = read_table(spark, sf01, "shop_orders")
     year = F.year("order_purchase_timestamp")
-    pieces = [orders.filter(year == 2021), orders.filter(year == 2022),
-              orders.filter((year >= 2023) | year.isNull())]
-    forward = upsert_batches(spark, _scratch(), pieces + pieces[:1])
+    pieces = [("2021", orders.filter(year == 2021)), ("2022", orders.filter(year == 2022)),
+              ("rest", orders.filter((year >= 2023) | year.isNull()))]
+    forward = upsert_batches(spark, _scratch(), pieces + [("again", pieces[0][1])])
     backward = upsert_batches(spark, _scratch(), list(reversed(pieces)))
     want = sorted(orders.distinct().collect())
     assert sorted(forward.collect()) == want
     assert sorted(backward.collect()) == want
     # A second run over the same folder skips committed batches and leaves the table as it was.
     table = _scratch()
-    upsert_batches(spark, table, pieces)
-    assert sorted(upsert_batches(spark, table, pieces).collect()) == want
+    upsert_batches(spark, table, pieces[:2])
+    assert sorted(upsert_batches(spark, table, pieces[:2]).collect()) == sorted(orders.filter(year < 2023).distinct().collect())
+    # A later run adds the orders of a new batch.
+    assert sorted(upsert_batches(spark, table, pieces[2:]).collect()) == want
+
+
+def test_ingest_of_a_grown_export_writes_all_rows(spark, sf01):
+    src, out = _scratch(), _scratch()
+    for name in TABLE_NAMES:
+        read_table(spark, sf01, name).limit(100).write.parquet(f"{src}/{name}.parquet")
+    ingest_raw_exports(spark, src, out)
+    read_table(spark, sf01, "shop_orders").write.mode("append").parquet(f"{src}/shop_orders.parquet")
+    row = next(r for r in ingest_raw_exports(spark, src, out).collect() if r.table_name == "shop_orders")
+    assert row.rows_written == read_table(spark, sf01, "shop_orders").distinct().count()
+
+
+def test_reviews_csv_with_line_breaks_and_quotes(spark):
+    src = _scratch()
+    text = 'one "quoted" word,\nand a second line'  # made up for the test
+    head = ",".join(SCHEMAS["shop_reviews"].names)
+    quoted = text.replace('"', '""')
+    with open(f"{src}/shop_reviews.csv", "w") as f:
+        f.write(f'{head}\nr1,o1,5,title,"{quoted}",2022-01-01 00:00:00,2022-01-02 10:00:00\n')
+    rows = read_table(spark, src, "shop_reviews", "csv").collect()
+    assert [(r.review_id, r.review_score, r.review_comment_message) for r in rows] == [("r1", 5, text)]
+    with open(f"{src}/shop_category_names.csv", "w") as f:
+        f.write("product_category_name_english,product_category_name\nbooks,livros\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_table(spark, src, "shop_category_names", "csv").collect()
+
+
+def test_report_run_resumes_and_replaces(spark, monkeypatch):
+    base, out = _scratch(), _scratch()
+    t, built = Tables(spark, base), []
+
+    def results(_t, fail=()):
+        def build(name):
+            if name in fail:
+                raise RuntimeError(name)
+            built.append(name)
+            return spark.range(2)
+        return [(n, lambda n=n: build(n)) for n in ("a", "b")]
+
+    monkeypatch.setattr(reports, "sql_report_results", lambda t: results(t, fail=("b",)))
+    with pytest.raises(RuntimeError):
+        reports.sql_report_run(t, out)
+    monkeypatch.setattr(reports, "sql_report_results", results)
+    assert [tuple(r) for r in reports.sql_report_run(t, out).collect()] == [("a", 2), ("b", 2)]
+    assert built == ["a", "b"]  # the stopped run went on
+    reports.sql_report_run(t, out)
+    assert built == ["a", "b", "a", "b"]  # a finished one is replaced

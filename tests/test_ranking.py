@@ -51,25 +51,20 @@ def test_quantile_edges_are_linear_between_order_statistics(spark):
     assert np.allclose(got, np.percentile(values, [0, 25, 50, 75, 100]))
 
 
-def _segment_rules(r, f, m):
-    if r >= 4 and f >= 3 and m >= 3:
-        return "Champions"
-    if r >= 3 and f >= 3:
-        return "Loyal Customers"
-    if r >= 4 and f <= 1:
-        return "New Customers"
-    if r >= 3 and f <= 2:
-        return "Potential Loyalists"
-    if r == 2 and f >= 2:
-        return "At Risk"
-    if r <= 2 and f <= 2:
-        return "Churned"
-    return "Needs Attention"
-
-
-def test_segment_rule_over_all_64_scores(spark):
-    combos = [(r, f, m) for r in range(1, 5) for f in range(1, 5) for m in range(1, 5)]
-    df = spark.createDataFrame(combos, "R int, F int, M int")
-    got = {(r.R, r.F, r.M): r.s for r in df.select("R", "F", "M", rfm_segment().alias("s")).collect()}
-    assert got == {c: _segment_rules(*c) for c in combos}
-    assert set(got.values()) == set(SEGMENTS)
+# Scores on both sides of every boundary between segments, as R, F, M.
+SEGMENT_CASES = {
+    "Champions": ["444", "433", "434"],
+    "Loyal Customers": ["432", "441", "333", "344", "331"],
+    "New Customers": ["411", "414"],
+    "Potential Loyalists": ["424", "421", "324", "311"],
+    "At Risk": ["221", "224", "244"],
+    "Churned": ["211", "214", "121", "111", "124"],
+    "Needs Attention": ["131", "144", "134"],
+}
+
+
+def test_segments_at_their_boundaries(spark):
+    cases = {scores: name for name, some in SEGMENT_CASES.items() for scores in some}
+    df = spark.createDataFrame([(s, *map(int, s)) for s in cases], "scores string, R int, F int, M int")
+    assert {r.scores: r.s for r in df.select("scores", rfm_segment().alias("s")).collect()} == cases
+    assert set(SEGMENT_CASES) == set(SEGMENTS)
