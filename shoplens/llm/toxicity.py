@@ -6,7 +6,8 @@ toxic sentence is enough. Fitting the noisy-or to the documents' labels teaches
 the sentence model which sentences they are for, and these can then be shown.
 
 Words count as a whole and by how they begin, which covers inflected and
-compound forms. The labelled documents used are bounded in number; each step of
+compound forms. They can only add to a sentence's probability: a toxic word stays
+one however many harmless words stand around it. The labelled documents used are bounded in number; each step of
 the fit is a Spark job over them that returns one gradient per task.
 """
 
@@ -66,7 +67,7 @@ def noisy_or(scores: list[float]) -> float:
 
 
 def _vocabulary(bags: DataFrame, min_documents: int, max_terms: int) -> list[str]:
-    """The terms that tell toxic from other labelled documents best, by the chi-squared statistic."""
+    """The terms that are more frequent in toxic documents than in others, the most telling by the chi-squared statistic."""
     counts = bags.groupBy("toxic").count().collect()
     n = {r.toxic: r["count"] for r in counts}
     if not n.get(0) or not n.get(1):
@@ -76,7 +77,7 @@ def _vocabulary(bags: DataFrame, min_documents: int, max_terms: int) -> list[str
     share = F.col("n") / (n[0] + n[1])
     gap = F.col("pos") / n[1] - (F.col("n") - F.col("pos")) / n[0]
     chi = gap * gap / F.greatest(share * (1 - share), F.lit(1e-9))
-    return [r.term for r in found.orderBy(chi.desc(), "term").limit(max_terms).select("term").collect()]
+    return [r.term for r in found.filter(gap > 0).orderBy(chi.desc(), "term").limit(max_terms).select("term").collect()]
 
 
 def _bags(texts: DataFrame) -> DataFrame:
@@ -168,6 +169,7 @@ def fit_toxicity(docs: DataFrame, examples: DataFrame, id_column: str = "doc_id"
         slope = _gradient(numbered, weights) / count - 1e-6 * weights
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope * slope
         weights += rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-6)
+        weights[:-1] = np.maximum(weights[:-1], 0)
     return ToxicityModel({t: float(w) for t, w in zip(vocabulary, weights)}, float(weights[-1]))
 
 

@@ -41,6 +41,14 @@ def test_held_out_accuracy_and_blame(spark):
     assert sum(any(w in s.lower() for w in INSULTS) for s in blamed) >= 0.95 * len(blamed) > 0
 
 
+def test_harmless_words_do_not_hide_a_toxic_one(spark):
+    texts, labels = made_texts(900, 5)
+    model = toxicity.fit_toxicity(documents(spark, texts), spark.createDataFrame(list(enumerate(labels)), "doc_id long, toxic int"))
+    harmless = " ".join(w for text, toxic in zip(texts, labels) if not toxic for w in text.replace(".", "").split())
+    assert toxicity.noisy_or(model.sentence_scores(harmless + " blorg " + harmless, {})) >= 0.5
+    assert min(model.weights.values()) >= 0
+
+
 def test_noisy_or():
     assert toxicity.noisy_or([0.5, 0.5]) == 0.75 and toxicity.noisy_or([1.0, 0.0]) == 1.0
 
