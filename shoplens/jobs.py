@@ -24,10 +24,12 @@ def _delivered(spark, base_dir) -> DataFrame:
 
 
 
+def _delivered_for_scoring(spark, base_dir) -> DataFrame:
+    return master.delivered_rows(master.master_table(_t(spark, base_dir), rfm.MASTER_COLUMNS))
 
-def _scores(spark, base_dir) -> DataFrame:
-    delivered = master.delivered_rows(master.master_table(_t(spark, base_dir), rfm.MASTER_COLUMNS))
-    return rfm.rfm_master_scores(delivered)
+
+def _values(spark, base_dir) -> DataFrame: return rfm.rfm_master_values(_delivered_for_scoring(spark, base_dir))
+def _scores(spark, base_dir) -> DataFrame: return rfm.rfm_master_scores(_delivered_for_scoring(spark, base_dir))
 
 
 def _analysis(spark, base_dir) -> reports.Analysis:
@@ -81,15 +83,13 @@ def customer_person_profile(spark, base_dir): return customers.customer_person_p
 def rfm_segments(spark, base_dir): return rfm.rfm_segments(_t(spark, base_dir))
 
 
-# The tiles come from checkpointed rankings, so the segments are fixed data: summaries
-# over them agree with the segments on tied values without another materialisation.
 def rfm_segment_summary(spark, base_dir): return rfm.rfm_segment_summary(rfm.rfm_segments(_t(spark, base_dir)))
 
 
 def rfm_segments_master(spark, base_dir): return rfm.rfm_segments_master(_scores(spark, base_dir))
 def rfm_segment_summary_master(spark, base_dir): return rfm.rfm_segment_summary_master(_scores(spark, base_dir))
-def rfm_quartile_edges(spark, base_dir): return rfm.rfm_quartile_edges(_scores(spark, base_dir))
-def approx_rfm_quartile_edges(spark, base_dir): return rfm.approx_rfm_quartile_edges(_scores(spark, base_dir))
+def rfm_quartile_edges(spark, base_dir): return rfm.rfm_quartile_edges(_values(spark, base_dir))
+def approx_rfm_quartile_edges(spark, base_dir): return rfm.approx_rfm_quartile_edges(_values(spark, base_dir))
 def outreach_list(spark, base_dir): return rfm.outreach_list(_scores(spark, base_dir))
 def winback_targets(spark, base_dir): return rfm.winback_targets(_scores(spark, base_dir))
 
@@ -116,7 +116,7 @@ def churn_labels_master(spark, base_dir): return churn.churn_labels_master(_scor
 
 
 def churn_summary(spark, base_dir):
-    return churn.churn_summary(churn.churn_labels_master(_scores(spark, base_dir)))
+    return churn.churn_summary(churn.with_churn_label(_values(spark, base_dir)))
 
 
 # Delivery and satisfaction
@@ -145,11 +145,11 @@ def confusion_matrix(spark, base_dir): return models.confusion_matrix(_analysis(
 
 def churn_risk_scores(spark, base_dir):
     a = _analysis(spark, base_dir)
-    return models.churn_risk_scores(a.models, a.scores, a.labels)
+    return models.churn_risk_scores(a.models, a.labels)
 
 
 def churn_model_no_recency(spark, base_dir): return models.churn_model_no_recency(_analysis(spark, base_dir).models)
-def churn_recency_auc(spark, base_dir): return models.churn_recency_auc(_analysis(spark, base_dir).labels)
+def churn_recency_auc(spark, base_dir): return models.churn_recency_auc(churn.with_churn_label(_values(spark, base_dir)))
 
 
 # Summary and report runs

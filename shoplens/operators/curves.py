@@ -96,9 +96,27 @@ def roc_points(df: DataFrame, label: str, score: str) -> DataFrame:
                     (F.col("tp") / F.nullif(F.col("_totals.P").cast("double"), F.lit(0.0))).alias("tpr")))
 
 
-def descending_rank(df: DataFrame, score: str, name: str = "rank") -> DataFrame:
-    """RANK() by ``score`` descending (ties share the lowest rank), without a global window."""
-    counts = df.groupBy(score).agg(F.count(F.lit(1)).alias("_k"))
-    cum = running_totals(counts, [F.col(score).desc_nulls_last()], ["_k"])
-    ranks = cum.select(score, (F.col("cum__k") - F.col("_k") + 1).cast("long").alias(name))
-    return df.join(ranks, score)
+def descending_rank(df: DataFrame, score: str, key: str, name: str = "rank") -> DataFrame:
+    """RANK() by ``score`` descending (ties share the lowest rank, nulls come last), without a global window.
+
+    Rows are ranked inside slices of the order by score and the unique ``key``, so
+    a score that many rows share spans several slices. What a slice needs of those
+    before it, their rows and where a shared score began, is one row per slice.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    falling = F.col(score).desc_nulls_last()
+    ranged = (df.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), falling, F.col(key))
+              .withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True))
+    local = (ranged.withColumn("_score", F.struct(score))
+             .withColumn("_rank", F.rank().over(Window.partitionBy("_slice").orderBy(falling))))
+    in_order, same_end = Window.orderBy("_slice"), Window.partitionBy("_last")
+    slices = (local.groupBy("_slice").agg(F.count(F.lit(1)).alias("_rows"), F.max("_rank").alias("_last_rank"),
+                                          F.max("_score").alias("_first"), F.min("_score").alias("_last"))
+              .withColumn("_offset", F.sum("_rows").over(in_order) - F.col("_rows"))
+              .withColumn("_began", F.min(F.col("_offset") + F.col("_last_rank")).over(same_end))
+              .select("_slice", "_offset", "_first", F.lag("_last").over(in_order).alias("_before"),
+                      F.lag("_began").over(in_order).alias("_began")))
+    carried = (F.col("_score") == F.col("_first")) & (F.col("_first") == F.col("_before"))
+    rank = F.when(carried, F.col("_began")).otherwise(F.col("_offset") + F.col("_rank")).cast("long")
+    return local.join(F.broadcast(slices), "_slice").select(*df.columns, rank.alias(name))

@@ -14,6 +14,8 @@ executor cannot re-sample different range bounds.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,6 +54,26 @@ def global_row_number(df: DataFrame, order: list[Column], rn: str = "rn", total:
     return out.drop("_rowpos", "_slice", "_local", "_offset", "_total")
 
 
+def bin_by_position(df: DataFrame, name: str, keys: list[Column], bin_of: Callable[[Column, Column], Column]) -> DataFrame:
+    """Add ``name``, the bin of each row by its position in ascending order of ``keys`` (nulls first).
+
+    ``bin_of`` gives the bin, from 1 up, of a position among a number of rows;
+    ``keys`` must end with a unique one. Only the keys are sorted and written, and
+    each row is then compared with the few rows at which a bin ends. ``df`` is
+    read twice, so cut its lineage first if it is costly.
+    """
+    names = [f"_k{i}" for i in range(len(keys))]
+    row = [k.alias(n) for k, n in zip(keys, names)]
+    ranked = global_row_number(df.select(*row), [F.col(n).asc_nulls_first() for n in names], rn="_pos", total="_n")
+    after = bin_of(F.col("_pos") + 1, F.col("_n"))
+    ends = ranked.filter((F.col("_pos") < F.col("_n")) & (bin_of(F.col("_pos"), F.col("_n")) != after))
+    # One row per bin at most.
+    ends = ends.agg(F.collect_list(F.struct(after.alias("next"), F.struct(*names).alias("key"))).alias("ends")).scalar()
+    passed = F.filter("_ends", lambda end: end["key"] < F.struct(*row))
+    bins = F.coalesce(F.array_max(F.transform(passed, lambda end: end["next"])), F.lit(1))
+    return df.withColumn("_ends", ends).withColumn(name, bins).drop("_ends")
+
+
 def ntile_of_position(rn: str | Column, n: str | Column, k: int) -> Column:
     """NTILE(k) from a 1-based position: consecutive tiles, the first n mod k one row larger."""
     rn = F.col(rn) if isinstance(rn, str) else rn

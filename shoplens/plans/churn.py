@@ -80,11 +80,15 @@ def churn_value_by_status(flags: DataFrame) -> DataFrame:
             .orderBy("churn_status"))
 
 
-def churn_labels_master(scores: DataFrame, days: int = 90) -> DataFrame:
-    """0/1 label per master RFM person: last purchase earlier than snapshot minus ``days``."""
+def with_churn_label(persons: DataFrame, days: int = 90) -> DataFrame:
+    """Add ``churned`` (0 or 1) to master RFM persons: last purchase earlier than snapshot minus ``days``."""
     cutoff = F.col("snapshot") - F.make_dt_interval(F.lit(days))
-    return scores.select(PERSON, "last_purchase", "recency", "segment",
-                         (F.col("last_purchase") < cutoff).cast("int").alias("churned"))
+    return persons.withColumn("churned", (F.col("last_purchase") < cutoff).cast("int"))
+
+
+def churn_labels_master(scores: DataFrame, days: int = 90) -> DataFrame:
+    """The label of each scored master person, with what it rests on and the segment."""
+    return with_churn_label(scores, days).select(PERSON, "last_purchase", "recency", "segment", "churned")
 
 
 def churn_summary(labels: DataFrame) -> DataFrame:

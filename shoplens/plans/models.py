@@ -52,8 +52,8 @@ def _training_rows(split: DataFrame, features) -> DataFrame:
         PERSON, *[F.col(c).cast("double").alias(c) for c in features], F.col(LABEL).cast("double").alias("label"))
 
 
-def _feature_rows(df: DataFrame, features) -> DataFrame:
-    return df.select(PERSON, *[F.col(c).cast("double").alias(c) for c in features], F.col(LABEL))
+def _feature_rows(df: DataFrame, features, keep) -> DataFrame:
+    return df.select(PERSON, *[F.col(c).cast("double").alias(c) for c in features], F.col(LABEL), *keep)
 
 
 def fit_logistic(split: DataFrame, features=FEATURES, max_iter: int = 500, c: float = 1.0) -> PipelineModel:
@@ -85,12 +85,12 @@ def fit_forest(split: DataFrame, features=FEATURES, trees: int = 100, seed: int
     return pipeline.fit(train)
 
 
-def score(model: PipelineModel, rows: DataFrame, features=FEATURES) -> DataFrame:
-    """(person, churned, probability of class 1, prediction = probability > 0.5)."""
-    scored = model.transform(_feature_rows(rows, features))
+def score(model: PipelineModel, rows: DataFrame, features=FEATURES, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(person, churned, probability of class 1, prediction = probability > 0.5), then the columns to keep."""
+    scored = model.transform(_feature_rows(rows, features, keep))
     prob = vector_to_array("probability")[1]
     return scored.select(PERSON, F.col(LABEL).cast("int").alias(LABEL), prob.alias("probability"),
-                         (prob > 0.5).cast("int").alias("prediction"))
+                         (prob > 0.5).cast("int").alias("prediction"), *keep)
 
 
 def test_scores(model: PipelineModel, split: DataFrame, features=FEATURES) -> DataFrame:
@@ -206,15 +206,11 @@ def feature_importance(models: ChurnModels, features=FEATURES) -> DataFrame:
             .orderBy("importance", "feature"))
 
 
-def churn_risk_scores(models: ChurnModels, scores: DataFrame, labels: DataFrame) -> DataFrame:
+def churn_risk_scores(models: ChurnModels, labels: DataFrame) -> DataFrame:
     """Every master person scored by the forest, ranked by churn probability (ties share a rank)."""
-    persons = models.split.select(PERSON, *FEATURES, LABEL, "is_test")
-    scored = score(models.rf, persons).select(PERSON, F.col("probability").alias("churn_probability"))
-    ranked = descending_rank(scored, "churn_probability", "risk_rank")
-    return (ranked.join(persons.select(PERSON, LABEL, "is_test"), PERSON)
-            .join(labels.select(PERSON, "segment"), PERSON)
-            .select(PERSON, "segment", LABEL, "is_test", "churn_probability", "risk_rank")
-            .orderBy("risk_rank", PERSON))
+    scored = (score(models.rf, models.split, keep=("is_test",)).join(labels.select(PERSON, "segment"), PERSON)
+              .select(PERSON, "segment", LABEL, "is_test", F.col("probability").alias("churn_probability")))
+    return descending_rank(scored, "churn_probability", PERSON, "risk_rank").orderBy("risk_rank", PERSON)
 
 
 def churn_model_no_recency(models: ChurnModels) -> DataFrame:

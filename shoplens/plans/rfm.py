@@ -9,7 +9,7 @@
   bin the first-ranks of frequency and monetary at the rank quartiles.
 
 Tiles and first-ranks need the position of every person in a global order;
-``global_row_number`` computes it without funnelling all persons into one task.
+``bin_by_position`` finds it without funnelling all persons into one task.
 """
 
 from __future__ import annotations
@@ -19,24 +19,15 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import (SEGMENTS, calendar_days, elapsed_days, rfm_segment,
                                         round_half_even, round_half_up)
-from shoplens.operators.ranking import global_row_number, ntile_of_position, quantile_edges, quartile_of_rank
+from shoplens.operators.ranking import bin_by_position, ntile_of_position, quantile_edges, quartile_of_rank
 from shoplens.plans.common import accounts, delivered_orders, order_payment_totals, snapshot_value
+from shoplens.session import ensure_checkpoint_dir
 from shoplens.sources.tables import Tables
 
 PERSON = "customer_unique_id"
 MONEY = "decimal(18,2)"
 
 
-def _tile(df: DataFrame, order, name: str, k: int = 4) -> DataFrame:
-    ranked = global_row_number(df, order + [F.col(PERSON).asc()], rn="_pos", total="_n")
-    return ranked.withColumn(name, ntile_of_position("_pos", "_n", k)).drop("_pos", "_n")
-
-
-def _first_rank_bin(df: DataFrame, column: str, name: str) -> DataFrame:
-    ranked = global_row_number(df, [F.col(column).asc_nulls_first(), F.col(PERSON).asc()], rn="_pos", total="_n")
-    return ranked.withColumn(name, quartile_of_rank("_pos", "_n")).drop("_pos", "_n")
-
-
 def rfm_values(t: Tables) -> DataFrame:
     """Per person of delivered, paid orders: recency (calendar days), frequency, monetary."""
     o = delivered_orders(t, "customer_id", "order_purchase_timestamp")
@@ -53,10 +44,11 @@ def rfm_values(t: Tables) -> DataFrame:
 
 def rfm_segments(t: Tables, tiles: int = 4) -> DataFrame:
     """Per person recency, frequency, monetary, NTILE scores R, F, M and the segment name."""
-    scored = rfm_values(t)
-    scored = _tile(scored, [F.col("recency").desc_nulls_last()], "R", tiles)
-    scored = _tile(scored, [F.col("frequency").asc_nulls_first()], "F", tiles)
-    scored = _tile(scored, [F.col("monetary").asc_nulls_first()], "M", tiles)
+    ensure_checkpoint_dir(t.spark)
+    scored = rfm_values(t).checkpoint(eager=True)
+    falling = [F.col("recency").isNull(), -F.col("recency")]
+    for name, keys in (("R", falling), ("F", [F.col("frequency")]), ("M", [F.col("monetary")])):
+        scored = bin_by_position(scored, name, [*keys, F.col(PERSON)], lambda rn, n: ntile_of_position(rn, n, tiles))
     return scored.select(PERSON, "recency", "frequency", "monetary", "R", "F", "M",
                          rfm_segment().alias("segment"))
 
@@ -104,13 +96,14 @@ def recency_edges(values: DataFrame) -> Column:
 
 def rfm_master_scores(delivered: DataFrame) -> DataFrame:
     """rfm_master_values with R (recency quartile bins), F, M (first-rank quartiles) and segment."""
-    values = rfm_master_values(delivered)
+    ensure_checkpoint_dir(delivered.sparkSession)
+    values = rfm_master_values(delivered).checkpoint(eager=True)
     e = F.col("recency_edges")
     r = (F.when(F.col("recency") <= e[1], 4).when(F.col("recency") <= e[2], 3)
          .when(F.col("recency") <= e[3], 2).otherwise(1)).cast("int")
     scored = values.withColumn("recency_edges", recency_edges(values)).withColumn("R", r).drop("recency_edges")
-    scored = _first_rank_bin(scored, "frequency", "F")
-    scored = _first_rank_bin(scored, "monetary", "M")
+    for name, column in (("F", "frequency"), ("M", "monetary")):
+        scored = bin_by_position(scored, name, [F.col(column), F.col(PERSON)], quartile_of_rank)
     return scored.withColumn("segment", rfm_segment())
 
 
@@ -129,9 +122,9 @@ def rfm_segment_summary_master(rfm: DataFrame) -> DataFrame:
         .orderBy(F.desc("Customers"), "Segment"))
 
 
-def rfm_quartile_edges(rfm: DataFrame) -> DataFrame:
+def rfm_quartile_edges(values: DataFrame) -> DataFrame:
     """Quartile edges of recency and of the frequency and monetary ranks (1 + k(n-1)/4)."""
-    edges = rfm.agg(F.percentile(F.col("recency").cast("double"), [0.0, 0.25, 0.5, 0.75, 1.0]).alias("e"),
+    edges = values.agg(F.percentile(F.col("recency").cast("double"), [0.0, 0.25, 0.5, 0.75, 1.0]).alias("e"),
                     F.count(F.lit(1)).alias("n"))
     rank_edge = [(1 + k * (F.col("n") - 1) / 4).cast("double") for k in range(5)]
     rec = edges.select(F.lit("recency").alias("feature"), *[F.col("e")[k].alias(f"edge_{k}") for k in range(5)])
@@ -142,10 +135,10 @@ def rfm_quartile_edges(rfm: DataFrame) -> DataFrame:
     return rec.unionByName(freq).unionByName(mon)
 
 
-def approx_rfm_quartile_edges(rfm: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_rfm_quartile_edges(values: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles of recency and monetary (rank error at most n / accuracy)."""
     probs = [0.25, 0.5, 0.75]
-    q = rfm.agg(F.percentile_approx(F.col("recency").cast("double"), probs, accuracy).alias("r"),
+    q = values.agg(F.percentile_approx(F.col("recency").cast("double"), probs, accuracy).alias("r"),
                 F.percentile_approx(F.col("monetary").cast("double"), probs, accuracy).alias("m"))
     rows = [q.select(F.lit(name).alias("feature"),
                      *[F.col(c)[i].alias(f"q{int(p * 100)}") for i, p in enumerate(probs)])

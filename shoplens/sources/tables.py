@@ -108,16 +108,18 @@ def distinct_rows(df: DataFrame, name: str) -> DataFrame:
     """Drop exact repeats of a projection of an export that keeps the table's key.
 
     Rows that share a key are exact copies in these exports, so DISTINCT over
-    the projected columns leaves one row per key. It groups on the columns
-    themselves and runs as a hash aggregation with a map-side partial step.
-    Project first: columns below a DISTINCT can no longer be pruned.
+    the projected columns leaves one row per key. The rows are first dealt by the
+    column that the next join takes, the account if it is there and else the order,
+    so that the DISTINCT and that join need one shuffle between them. Neither
+    column repeats often. Project first: columns below a DISTINCT can no longer
+    be pruned.
     """
     if name in UNIQUE_TABLES:
         return df
     missing = [k for k in ROW_KEYS[name] if k not in df.columns]
     if missing:
         raise ValueError(f"{name}: the projection must keep the key columns {missing}")
-    return df.distinct()
+    return df.repartition("customer_id" if "customer_id" in df.columns else ROW_KEYS[name][0]).distinct()
 
 
 def one_row_per_key(df: DataFrame, name: str) -> DataFrame:

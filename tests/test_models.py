@@ -70,11 +70,20 @@ def test_auc_and_roc_equal_brute_force(spark, n, distinct):
 
 def test_descending_rank_shares_lowest_rank_on_ties(spark):
     rows, df = _random_scores(spark, 150, 3, 5)
-    got = {r.id: r.rank for r in descending_rank(df, "s").collect()}
+    got = {r.id: r.rank for r in descending_rank(df, "s", "id").collect()}
     for pid, _, s in rows:
         assert got[pid] == 1 + sum(1 for _, _, t in rows if t > s)
 
 
+def test_descending_rank_of_scores_that_span_slices(spark):
+    scores = [0.5] * 300 + [None] * 40 + [0.9, 0.1, 0.1]
+    df = spark.createDataFrame(list(enumerate(scores)), "id int, s double")
+    got = {r.id: r.rank for r in descending_rank(df, "s", "id").collect()}
+    first = {0.9: 1, 0.5: 2, 0.1: 302, None: 304}
+    assert got == {i: first[s] for i, s in enumerate(scores)}
+    assert descending_rank(df.filter("false"), "s", "id").count() == 0
+
+
 @pytest.mark.parametrize("n0,n1", [(10, 1), (301, 2015), (5, 5), (1, 0)])
 def test_stratified_split_counts(spark, n0, n1):
     rows = [(f"a{i}", 0) for i in range(n0)] + [(f"b{i}", 1) for i in range(n1)]
@@ -128,7 +137,7 @@ def test_split_and_importances(fitted):
 
 def test_risk_scores_cover_every_person(fitted):
     m, scores, labels = fitted
-    risk = models.churn_risk_scores(m, scores, labels)
+    risk = models.churn_risk_scores(m, labels)
     assert risk.count() == scores.count()
     test_rows = [(r.churned, r.churn_probability) for r in risk.filter("is_test").collect()]
     assert brute_auc(test_rows) >= 0.98

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplens import jobs
 from shoplens.plans import rfm
+from shoplens.plans.common import delivered_orders, payments
 from shoplens.sources.tables import Tables
 
 SINGLE_TASK_ROW_BOUND = 200
@@ -80,6 +81,12 @@ def test_person_rows_never_meet_in_one_task(spark, sf01, persons, name):
     assert python_nodes(df) == []
 
 
+def test_removing_repeats_and_joining_take_one_shuffle_per_table(spark, sf01):
+    t = Tables(spark, sf01)
+    joined = delivered_orders(t, "order_purchase_timestamp").join(payments(t, "payment_value").hint("merge"), "order_id")
+    assert [name for name, _ in _nodes(_final_plan(joined))].count("ShuffleExchangeExec") == 2
+
+
 # Columns none of these queries reads: the scans must not read them either.
 UNREAD = {"order_approved_at", "order_delivered_carrier_date", "customer_city", "customer_zip_code_prefix",
           "payment_type", "payment_installments", "price", "freight_value", "shipping_limit_date"}

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import SEGMENTS, rfm_segment
-from shoplens.operators.ranking import global_row_number, ntile_of_position, quantile_edges, quartile_of_rank
+from shoplens.operators.ranking import bin_by_position, global_row_number, ntile_of_position, quantile_edges, quartile_of_rank
 
 
 def _frame(spark, n, distinct, seed):
@@ -44,6 +44,17 @@ def test_quartile_of_rank_matches_quantile_cut_of_ranks(spark, n, expected):
     assert got == expected
 
 
+@pytest.mark.parametrize("n", [0, 1, 2, 3, 6, 203])
+def test_bins_by_position_equal_bins_of_row_numbers(spark, n):
+    df = _frame(spark, n, 4, n).checkpoint()
+    order = Window.orderBy(F.col("v").asc_nulls_first(), "id")
+    keys = [F.col("v"), F.col("id")]
+    got = bin_by_position(df, "tile", keys, lambda rn, n: ntile_of_position(rn, n, 4))
+    got = bin_by_position(got, "quartile", keys, quartile_of_rank).select("id", "tile", "quartile")
+    want = df.select("id", F.ntile(4).over(order), quartile_of_rank(F.row_number().over(order), F.lit(n)))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_quantile_edges_are_linear_between_order_statistics(spark):
     values = [3, 1, 4, 1, 5, 9, 2, 6, 5, 3, 5]
     df = spark.createDataFrame([(v,) for v in values], "x int")
