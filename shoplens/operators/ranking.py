@@ -54,6 +54,24 @@ def global_row_number(df: DataFrame, order: list[Column], rn: str = "rn", total:
     return out.drop("_rowpos", "_slice", "_local", "_offset", "_total")
 
 
+def with_previous(df: DataFrame, order: list[str], columns: list[str], prefix: str = "prev_") -> DataFrame:
+    """Add ``columns`` of the row before in ascending ``order`` (a unique one); nulls for the first row.
+
+    Rows are taken in slices of the order; the first row of a slice gets the last
+    row of the slice before, of which there is one per slice.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    ranged = (df.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order)
+              .withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True))
+    before = F.lag(F.struct(*columns)).over(Window.partitionBy("_slice").orderBy(*order))
+    last = (ranged.groupBy("_slice").agg(F.max(F.struct(*order, F.struct(*columns).alias("_row"))).alias("_end"))
+            .select("_slice", F.lag("_end._row").over(Window.orderBy("_slice")).alias("_carried")))
+    return (ranged.withColumn("_before", before).join(F.broadcast(last), "_slice")
+            .withColumn("_before", F.coalesce("_before", "_carried"))
+            .select(*df.columns, *[F.col("_before")[c].alias(f"{prefix}{c}") for c in columns]))
+
+
 def bin_by_position(df: DataFrame, name: str, keys: list[Column], bin_of: Callable[[Column, Column], Column]) -> DataFrame:
     """Add ``name``, the bin of each row by its position in ascending order of ``keys`` (nulls first).
 

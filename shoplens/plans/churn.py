@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import calendar_days, percent, round_half_up
-from shoplens.operators.ranking import global_row_number
+from shoplens.operators.ranking import with_previous
 from shoplens.plans.common import accounts, delivered_orders, order_payment_totals, snapshot_value
 from shoplens.sources.tables import Tables
 
@@ -155,19 +155,15 @@ def repeat_purchase_interval(t: Tables) -> DataFrame:
     churn window covers.
 
     Consecutive orders are found without a window per person (a person holding
-    a third of all orders would be one task): all orders get their global
-    position in (person, time, order) order, and each is joined to the order one
-    position before it on that unique position.
+    a third of all orders would be one task): all orders are put in (person, time,
+    order) order, and each is compared with the one before it.
     """
     o = delivered_orders(t, "customer_id", "order_purchase_timestamp", require=("order_purchase_timestamp",))
     bought = (o.join(accounts(t, PERSON), "customer_id")
               .select(PERSON, "order_id", F.col("order_purchase_timestamp").alias("_ts")))
-    ranked = global_row_number(bought, [F.col(PERSON).asc(), F.col("_ts").asc(), F.col("order_id").asc()],
-                               rn="_pos", total=None)
-    before = ranked.select((F.col("_pos") + 1).alias("_pos"), F.col(PERSON).alias("_prev_person"),
-                           F.col("_ts").alias("_prev_ts"))
-    gaps = (ranked.join(before, "_pos").filter(F.col(PERSON) == F.col("_prev_person"))
-            .select(calendar_days("_prev_ts", "_ts").alias("gap_days")))
+    gaps = (with_previous(bought, [PERSON, "_ts", "order_id"], [PERSON, "_ts"])
+            .filter(F.col(PERSON) == F.col(f"prev_{PERSON}"))
+            .select(calendar_days("prev__ts", "_ts").alias("gap_days")))
     counts = gaps.groupBy(_gap_bucket(F.col("gap_days")).alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
     grid = t.spark.createDataFrame([(i, label, first, last) for i, (label, first, last) in enumerate(GAP_BUCKETS)],
                                    "bucket int, gap_bucket string, min_days int, max_days int")

@@ -82,7 +82,7 @@ def seller_delivery_performance(t: Tables) -> DataFrame:
     large share of all lines never becomes one join key.
     """
     late = F.col("late") > 0
-    pairs = items(t, "seller_id").select("order_id", "seller_id").distinct()
+    pairs = t.items.select("order_id", "seller_id").repartition("order_id").distinct()
     per_order = _late_orders(t).join(_review_totals(t), "order_id", "left")
     agg = (pairs.join(per_order, "order_id").groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("delivered_orders"), F.count_if(late).alias("late_orders"),
@@ -140,29 +140,25 @@ def delivery_days_histogram(delivered: DataFrame, bins: int = 20, lo: int = 0, h
     Bin of x = floor((x - min) * bins / (max - min)), the maximum in the last bin;
     a score whose values are all equal gets the range value +/- 0.5.
     """
-    rows = _scored_delivery_rows(delivered, lo, hi)
-    # At most five rows (one per score).
-    stats = rows.groupBy("review_score").agg(
-        F.min("delivery_days").alias("_min"), F.max("delivery_days").alias("_max"),
-        F.count(F.lit(1)).alias("_rows"))
-    same = F.col("_min") == F.col("_max")
-    stats = stats.select("review_score", "_rows",
-                         F.when(same, F.col("_min") - 0.5).otherwise(F.col("_min").cast("double")).alias("_lo"),
-                         F.when(same, F.col("_max") + 0.5).otherwise(F.col("_max").cast("double")).alias("_hi"))
-    x = F.col("delivery_days")
-    binned = (rows.join(F.broadcast(stats), "review_score")
-              .select("review_score",
-                      F.least(F.floor((x - F.col("_lo")) * bins / (F.col("_hi") - F.col("_lo"))),
-                              F.lit(bins - 1)).cast("int").alias("bin")))
-    counts = binned.groupBy("review_score", "bin").agg(F.count(F.lit(1)).alias("n"))
+    # At most one row per score and day, so that a score's days fit one row.
+    days = (_scored_delivery_rows(delivered, lo, hi).groupBy("review_score", "delivery_days")
+            .agg(F.count(F.lit(1)).alias("n")))
+    scores = days.groupBy("review_score").agg(
+        F.min("delivery_days").cast("double").alias("_min"), F.max("delivery_days").cast("double").alias("_max"),
+        F.sum("n").alias("_rows"), F.collect_list(F.struct("delivery_days", "n")).alias("_days"))
+    spread = F.when(F.col("_min") == F.col("_max"), 0.5).otherwise(0.0)
+    grid = scores.select("review_score", "_rows", "_days", (F.col("_min") - spread).alias("_lo"),
+                         (F.col("_max") + spread).alias("_hi"), F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+
+    def bin_of(day: F.Column) -> F.Column:
+        return F.least(F.floor((day - F.col("_lo")) * bins / (F.col("_hi") - F.col("_lo"))), F.lit(bins - 1))
+
+    inside = F.filter("_days", lambda d: bin_of(d["delivery_days"]) == F.col("bin"))
     width = (F.col("_hi") - F.col("_lo")) / bins
-    grid = stats.select("review_score", "_rows", "_lo", "_hi",
-                        F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     left = F.col("_lo") + F.col("bin") * width
     right = F.when(F.col("bin") == bins - 1, F.col("_hi")).otherwise(F.col("_lo") + (F.col("bin") + 1) * width)
-    return (grid.join(counts, ["review_score", "bin"], "left")
-            .select("review_score", "bin", left.alias("left"), right.alias("right"),
-                    F.coalesce("n", F.lit(0)).cast("long").alias("n"), "_rows")
+    return (grid.select("review_score", "bin", left.alias("left"), right.alias("right"),
+                        F.aggregate(inside, F.lit(0).cast("long"), lambda total, d: total + d["n"]).alias("n"), "_rows")
             .withColumn("density", F.col("n") / (F.col("_rows") * (F.col("right") - F.col("left"))))
             .drop("_rows").orderBy("review_score", "bin"))
 

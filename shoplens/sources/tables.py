@@ -94,14 +94,24 @@ def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet",
-               path: str | None = None) -> DataFrame:
-    """Read one export with its declared schema."""
-    location = path or table_path(base_dir, name, fmt)
-    reader = spark.read.schema(SCHEMAS[name])
+               path: str | None = None, columns: dict[str, str] | None = None) -> DataFrame:
+    """Read one export with its declared schema.
+
+    ``columns`` gives the names in the file of columns that are called otherwise
+    there. A file without one of the columns is an error.
+    """
+    location, called = path or table_path(base_dir, name, fmt), columns or {}
+    schema = T.StructType([T.StructField(called.get(f.name, f.name), f.dataType, True) for f in SCHEMAS[name]])
+    reader = spark.read.schema(schema)
     if fmt == "csv":
         reader = reader.options(header=True, multiLine=True, escape='"', enforceSchema=False, mode="FAILFAST").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-        return reader.csv(location)
-    return reader.format(fmt).load(location)
+        df = reader.csv(location)
+    else:
+        missing = set(schema.names) - set(spark.read.format(fmt).load(location).columns)
+        if missing:
+            raise ValueError(f"{location} has no column {', '.join(sorted(missing))}")
+        df = reader.format(fmt).load(location)
+    return df.toDF(*SCHEMAS[name].names) if called else df
 
 
 def distinct_rows(df: DataFrame, name: str) -> DataFrame:
@@ -140,17 +150,22 @@ class Tables:
 
     Attributes hold the exports as stored (repeats included). Analyses project
     and filter first, then call :func:`distinct_rows`, so filters reach the scan.
+
+    ``paths`` gives the files of tables that aren't at ``<base_dir>/<table>.<fmt>``,
+    and ``columns`` for each table the columns with other names in its file.
     """
 
     spark: SparkSession
     base_dir: str
     fmt: str = "parquet"
     overrides: dict[str, DataFrame] = field(default_factory=dict)
+    paths: dict[str, str] = field(default_factory=dict)
+    columns: dict[str, dict[str, str]] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
         if name in self.overrides:
             return self.overrides[name]
-        return read_table(self.spark, self.base_dir, name, self.fmt)
+        return read_table(self.spark, self.base_dir, name, self.fmt, self.paths.get(name), self.columns.get(name))
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Tables":

@@ -116,6 +116,17 @@ def test_reviews_csv_with_line_breaks_and_quotes(spark):
         read_table(spark, src, "shop_category_names", "csv").collect()
 
 
+def test_files_and_columns_with_other_names(spark, sf01):
+    src, names = _scratch(), read_table(spark, sf01, "shop_category_names")
+    names.withColumnRenamed("product_category_name_english", "english").write.parquet(f"{src}/translation.parquet")
+    path = f"{src}/translation.parquet"
+    with pytest.raises(ValueError, match="product_category_name_english"):
+        read_table(spark, src, "shop_category_names", path=path)
+    t = Tables(spark, sf01, paths={"shop_category_names": path},
+               columns={"shop_category_names": {"product_category_name_english": "english"}})
+    assert sorted(t.category_names.collect()) == sorted(names.collect())
+
+
 def test_report_run_resumes_and_replaces(spark, monkeypatch):
     base, out = _scratch(), _scratch()
     t, built = Tables(spark, base), []

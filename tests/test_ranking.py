@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import SEGMENTS, rfm_segment
-from shoplens.operators.ranking import bin_by_position, global_row_number, ntile_of_position, quantile_edges, quartile_of_rank
+from shoplens.operators.ranking import bin_by_position, global_row_number, ntile_of_position, quantile_edges, quartile_of_rank, with_previous
 
 
 def _frame(spark, n, distinct, seed):
@@ -44,6 +44,13 @@ def test_quartile_of_rank_matches_quantile_cut_of_ranks(spark, n, expected):
     assert got == expected
 
 
+def test_previous_rows_cross_slices(spark):
+    df = _frame(spark, 300, 3, 7)
+    rows = sorted(map(tuple, df.collect()))
+    got = sorted(map(tuple, with_previous(df, ["id"], ["id", "v"]).collect()))
+    assert got == [(*row, *before) for row, before in zip(rows, [(None, None), *rows])]
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 3, 6, 203])
 def test_bins_by_position_equal_bins_of_row_numbers(spark, n):
     df = _frame(spark, n, 4, n).checkpoint()
