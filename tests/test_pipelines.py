@@ -29,9 +29,9 @@ def _write_order_files(spark, base_dir: str, target: str, pieces: list[str]) ->
         orders.filter(cond).coalesce(1).write.mode("overwrite").parquet(f"{target}/part{i}")
 
 
-YEARS = ["year(order_purchase_timestamp) = 2021", "year(order_purchase_timestamp) = 2022",
+YEARS = ["year(order_purchase_timestamp) = 2021 AND crc32(order_id) % 3 > 0", "year(order_purchase_timestamp) = 2022",
          "year(order_purchase_timestamp) >= 2023 OR order_purchase_timestamp IS NULL",
-         # Late rows: a replay of 2021 orders arriving after everything else.
+         # Late rows: all of 2021 after everything else, a third of the orders for the first time.
          "year(order_purchase_timestamp) = 2021"]
 
 
