@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import chat, decontamination, embeddings, language, lines, mixing, ngrams, simhash, toxicity, warc
+from shoplens.llm import chat, decontamination, embeddings, language, lines, mixing, multisets, ngrams, simhash, toxicity, warc
 from shoplens.llm.storage import read_table, written
 
 
@@ -76,3 +76,22 @@ def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
 def conversation_round_trip(conversations: DataFrame) -> DataFrame:
     """Write all conversations in the chat format and return digests of what a parser reads back."""
     return chat.conversation_digests(written(chat.format_turns(conversations), "conversations"))
+
+
+def edit_likeness(texts: DataFrame) -> DataFrame:
+    """Fingerprints of texts before and after an edit, and how like each is to its edited form and to the next text.
+
+    ``texts`` has doc_id, next_id, text and edited.
+    """
+    form = lambda name, value: F.struct(F.lit(name).alias("form"), F.col(value).alias("text"))
+    forms = texts.select("doc_id", "next_id", F.explode(F.array(form("own", "text"), form("edited", "edited"))).alias("one"))
+    forms = forms.select("doc_id", "next_id", F.col("one.form").alias("form"), F.char_length("one.text").alias("chars"),
+                         F.when(F.col("one.form") == "edited", F.sha2("one.text", 256)).alias("sha256"), F.col("one.text").alias("text"))
+    prints = written(multisets.with_fingerprints(forms, keep=("doc_id", "next_id", "form", "chars", "sha256")), "fingerprints")
+    own, edited = (prints.filter(F.col("form") == form) for form in ("own", "edited"))
+    joined = (own.select("doc_id", "next_id", F.col("chars").cast("long").alias("n_chars"), "sums")
+              .join(edited.select("doc_id", F.col("sha256").alias("edited_sha256"), F.col("sums").alias("edited_sums")), "doc_id")
+              .join(own.select(F.col("doc_id").alias("next_id"), F.col("sums").alias("next_sums")), "next_id"))
+    return joined.select("doc_id", "n_chars", "edited_sha256", multisets.as_text("sums").alias("fingerprint"),
+                         multisets.as_text("edited_sums").alias("edited_fingerprint"),
+                         multisets.likeness("sums", "edited_sums").alias("near_edited"), multisets.likeness("sums", "next_sums").alias("near_next"))
