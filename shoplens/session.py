@@ -76,6 +76,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/shoplens-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that came from ``work_dir`` in this run."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def job_dir(spark: SparkSession, name: str, source: str) -> str:
     """The folder of a job over one source, the same in every application, so that a stopped run can go on.
 
