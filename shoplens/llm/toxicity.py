@@ -4,6 +4,8 @@ A document is a bag of sentences. Each sentence has a probability from the words
 in it; the document's is their noisy-or, 1 - (1 - p1)(1 - p2)..., so that one
 toxic sentence is enough. Fitting the noisy-or to the documents' labels teaches
 the sentence model which sentences they are for, and these can then be shown.
+A document of harmless sentences has a small probability of its own, once, however
+long it is: only what toxic words add to a sentence counts, and only from ``HEARD`` up.
 
 Words count as a whole and by how they begin, which covers inflected and
 compound forms. They can only add to a sentence's probability: a toxic word stays
@@ -29,6 +31,7 @@ from shoplens.llm.storage import written
 SENTENCE_END = re.compile(r"[.!?\n]+")
 WORD = re.compile(r"\w+")
 ONSETS = (4, 5)
+HEARD = 0.1  # sentences with a lower probability add nothing to their document's
 _REMEMBERED = 200_000  # words whose weight a task keeps at hand
 
 
@@ -41,11 +44,20 @@ def terms(word: str) -> list[str]:
     return [word, *(f"{word[:n]}*" for n in ONSETS if len(word) > n)]
 
 
+def _sigmoid(z: float) -> float:
+    return 1 / (1 + math.exp(-max(-500.0, min(500.0, z))))
+
+
 @dataclass
 class ToxicityModel:
     weights: dict[str, float]
     bias: float
 
+    def document_score(self, scores: list[float]) -> float:
+        """The noisy-or of the document's own small probability and what its sentences add to that."""
+        own = _sigmoid(self.bias)
+        return noisy_or([own, *((p - own) / (1 - own) for p in scores if p >= max(HEARD, own))])
+
     def sentence_scores(self, text: str | None, known: dict[str, float]) -> list[float]:
         """The probability of each of ``sentences(text)``; ``known`` keeps the weights of words met before."""
         scores = []
@@ -58,7 +70,7 @@ class ToxicityModel:
                         known.clear()
                     weight = known[word] = sum(self.weights.get(t, 0.0) for t in terms(word))
                 z += weight
-            scores.append(1 / (1 + math.exp(-max(-500.0, min(500.0, z)))))
+            scores.append(_sigmoid(z))
         return scores
 
 
@@ -97,7 +109,7 @@ def _bags(texts: DataFrame) -> DataFrame:
 
 
 def _numbered(bags: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Terms as places in the vocabulary; every sentence also has the place after the last, for the bias."""
+    """Terms as places in the vocabulary, of the sentences that hold any, and a sentence without; each also has the place after the last, for the bias."""
     place = bags.sparkSession.sparkContext.broadcast({t: i for i, t in enumerate(vocabulary)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,12 +117,13 @@ def _numbered(bags: DataFrame, vocabulary: list[str]) -> DataFrame:
         for batch in batches:
             ids, lengths = [], []
             for named, sizes in zip(batch.column(1), batch.column(2)):
-                named, at, row, kept = named.as_py(), 0, [], []
+                named, at, row, kept = named.as_py(), 0, [last], [1]
                 for size in sizes.as_py():
                     some = [find[t] for t in named[at:at + size] if t in find]
-                    row += [*some, last]
-                    kept.append(len(some) + 1)
                     at += size
+                    if some:
+                        row += [*some, last]
+                        kept.append(len(some) + 1)
                 ids.append(row)
                 lengths.append(kept)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(lengths, pa.list_(pa.int32()))],
@@ -132,9 +145,12 @@ def _gradient(bags: DataFrame, weights: np.ndarray) -> np.ndarray:
             ids, lengths = batch.column(1).flatten().to_numpy(), batch.column(2).flatten().to_numpy()
             per_document = np.diff(batch.column(2).offsets.to_numpy())
             p = 1 / (1 + np.exp(-np.add.reduceat(w[ids], np.cumsum(lengths) - lengths)))
-            clean = np.exp(np.add.reduceat(np.log1p(-np.minimum(p, 1 - 1e-12)), np.cumsum(per_document) - per_document))
+            own = 1 / (1 + np.exp(-w[-1]))  # counts once, so it is taken out of every sentence with terms
+            logs = np.add.reduceat(np.log1p(-np.minimum(p, 1 - 1e-12)), np.cumsum(per_document) - per_document)
+            clean = np.exp(np.minimum(0.0, logs - (per_document - 1) * np.log1p(-own)))
             pull = np.where(toxic == 1, clean / np.maximum(1 - clean, 1e-12), -1.0)
             total += np.bincount(ids, np.repeat(np.repeat(pull, per_document) * p, lengths), len(w))
+            total[-1] -= (pull * (per_document - 1)).sum() * own
         yield pa.RecordBatch.from_arrays([pa.array([total], pa.list_(pa.float64()))], ["gradient"])
 
     rows = bags.mapInArrow(run, "gradient array<double>").toLocalIterator()
@@ -164,7 +180,7 @@ def fit_toxicity(docs: DataFrame, examples: DataFrame, id_column: str = "doc_id"
     numbered = written(_numbered(bags, vocabulary).coalesce(8), "numbered")
     count = numbered.count()
     weights, mean, spread = np.zeros(len(vocabulary) + 1), 0.0, 0.0
-    weights[-1] = -7.0
+    weights[-1] = -5.0
     for step in range(1, steps + 1):  # Adam
         slope = _gradient(numbered, weights) / count - 1e-6 * weights
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope * slope
@@ -191,7 +207,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
             for text in batch.column(place):
                 text = text.as_py()
                 each = sent.value.sentence_scores(text, known)
-                scores.append(noisy_or(each))
+                scores.append(sent.value.document_score(each))
                 offending.append([{"sentence": s.strip(), "score": p} for s, p in zip(sentences(text), each) if p >= 0.5]
                                  if max(each) >= 0.5 else [])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores), pa.array(offending, kind)],
@@ -208,7 +224,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, text_column: str = "tex
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, float] = {}
         for batch in batches:
-            keep = [noisy_or(sent.value.sentence_scores(text.as_py(), known)) < limit for text in batch.column(place)]
+            keep = [sent.value.document_score(sent.value.sentence_scores(text.as_py(), known)) < limit for text in batch.column(place)]
             yield batch.filter(pa.array(keep, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

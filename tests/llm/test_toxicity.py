@@ -58,3 +58,14 @@ def test_without_examples(spark):
     model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert all(r.score < 0.5 for r in toxicity.score_toxicity(docs, model).collect())
     assert toxicity.score_toxicity(docs.filter("false"), model).count() == 0
+
+
+def test_length_alone_is_not_toxic(spark):
+    texts, labels = made_texts(900, 6)
+    model = toxicity.fit_toxicity(documents(spark, texts), spark.createDataFrame(list(enumerate(labels)), "doc_id long, toxic int"))
+    harmless = "\n".join(text for text, toxic in zip(texts, labels) if not toxic)
+    long = {"neutral": "the cat sat.\n" * 100_000, "joined": harmless, "hidden": harmless + "\nyou blorg.\n" + harmless}
+    scores = {name: model.document_score(model.sentence_scores(text, {})) for name, text in long.items()}
+    assert scores["neutral"] < 0.05 and scores["joined"] < 0.5 <= scores["hidden"]
+    kept = toxicity.without_toxic(documents(spark, list(long.values())), model).collect()
+    assert sorted(r.doc_id for r in kept) == [0, 1]
