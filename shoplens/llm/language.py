@@ -9,7 +9,6 @@ with them. Texts are scored in batches by matrix products.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,7 +21,6 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from shoplens.llm.storage import written
 
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 OWN, SYMBOLS = 96, 128  # characters with a symbol of their own; the others share the rest
 _ROWS, _CHARS = 128, 1 << 20  # texts in a matrix product, characters looked at together
@@ -86,7 +84,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
-        known = [i for i, t in enumerate(texts) if self.languages and t and LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if self.languages and t and any(map(str.isalpha, t))]
         for at in range(0, len(known), _ROWS):
             some = known[at:at + _ROWS]
             margins = self.landmarks.similarities([texts[i] for i in some]) @ self.weights
@@ -123,16 +121,20 @@ def fit_languages(docs: DataFrame, text_column: str = "text", language_column: s
                   landmarks_per_language: int = 50, ridge: float = 1e-4) -> LanguageModel:
     """Fit the model to texts with known languages.
 
-    About ``max_texts`` texts are used, chosen by a hash of the text, so copies
-    are chosen together; ``landmarks_per_language`` of each language are
-    landmarks. Rows without a language or a letter don't count. Without any row
-    every text is of unknown language.
+    About ``max_texts`` texts are used, an equal number of each language or all
+    where it has fewer, chosen by a hash of the text; ``landmarks_per_language`` of
+    each language are landmarks. Copies of a text count once, for the language that
+    most of them carry (of several the first by name). Rows without a language or a
+    letter don't count. Without any row every text is of unknown language.
     """
     known = (docs.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang"))
              .filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("text")))
-    count = known.count()
-    share = min(1.0, max_texts / max(1, count))
-    sample = written(known.filter(F.abs(F.col("draw") / F.lit(2.0 ** 63)) <= share).dropDuplicates(["draw"]), "language-sample")
+    sizes = written(known.groupBy(F.col("lang").alias("of")).agg(F.count("*").alias("size")), "language-sizes")
+    share = F.lit(max_texts / max(1, sizes.count())) / F.col("size")
+    drawn = known.join(sizes, F.col("lang") == F.col("of")).filter(F.abs(F.col("draw") / F.lit(2.0 ** 63)) <= share)
+    copies = drawn.groupBy("draw", "lang").agg(F.count("*").alias("copies"), F.min("text").alias("text"))
+    most = Window.partitionBy("draw").orderBy(F.desc("copies"), "lang")
+    sample = written(copies.withColumn("n", F.row_number().over(most)).filter("n = 1").select("text", "lang", "draw"), "language-sample")
     first = Window.partitionBy("lang").orderBy("draw")
     chosen = sample.withColumn("n", F.row_number().over(first)).filter(F.col("n") <= landmarks_per_language).orderBy("lang", "n").collect()
     if not chosen:
@@ -148,7 +150,8 @@ def fit_languages(docs: DataFrame, text_column: str = "text", language_column: s
 def predict_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to every row.
 
-    Null texts and texts without a letter are ``und`` with score 0. Columns of
+    Null texts and texts without a letter are ``und`` with score 0. Of languages
+    that fit equally well the first by name is taken. Columns of
     these names are replaced, all others kept.
     """
     sent, docs = docs.sparkSession.sparkContext.broadcast(model), docs.drop("lang_pred", "score")

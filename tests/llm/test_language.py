@@ -51,3 +51,13 @@ def test_without_known_texts(spark):
     model = language.fit_languages(empty)
     assert [tuple(r) for r in language.predict_languages(spark.createDataFrame([("abc",)], "text string"), model).collect()] == [("abc", "und", 0.0)]
     assert language.predict_languages(empty, model).count() == 0
+
+
+def test_rare_languages_are_learnt_and_number_signs_are_no_letters(spark):
+    rows = [r for r in made_texts(1500, 4) if r[1] != "cc"] + [r for r in made_texts(40, 5) if r[1] == "cc"][:2]
+    # A text that most rows call "bb", so one wrong label doesn't count.
+    rows += [("schung einß", "aa")] + [("schung einß", "bb")] * 2
+    model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"), max_texts=300)
+    assert model.languages == ["aa", "bb", "cc"]
+    names, scores = model.predict(["½ ②", "①", "да не кото мира", "schung einß"])
+    assert names == ["und", "und", "cc", "bb"] and scores[:2] == [0.0, 0.0]
