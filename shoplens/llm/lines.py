@@ -63,7 +63,7 @@ def line_key(line: bytes, min_chars: int) -> int | None:
 
 
 def _shared_lines(docs: DataFrame, id_column: str, text_column: str, min_chars: int, min_documents: int) -> DataFrame:
-    """(key, id) of the long lines found in at least ``min_documents`` documents, each once per document."""
+    """(key, id) of the long lines found in at least ``min_documents`` documents, once for each row of a document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,7 +75,7 @@ def _shared_lines(docs: DataFrame, id_column: str, text_column: str, min_chars:
              .filter(F.col("id").isNotNull() & F.col("text").isNotNull()))
     lines = written(texts.mapInArrow(run, "id long, keys array<long>").select("id", F.explode("keys").alias("key")), "lines")
     shared = lines.groupBy("key").agg(F.count_distinct("id").alias("n")).filter(F.col("n") >= min_documents)
-    return written(lines.join(shared.select("key"), "key").distinct(), "shared-lines")
+    return written(lines.join(shared.select("key"), "key"), "shared-lines")
 
 
 def repeated_lines(docs: DataFrame, id_column: str, text_column: str, min_chars: int, min_documents: int,
@@ -93,7 +93,7 @@ def repeated_lines(docs: DataFrame, id_column: str, text_column: str, min_chars:
             batch = batch.filter(F.col("id") <= high)
         runs.add_new(batch.groupBy("key").agg(F.max("id").alias("keeper")))
     lost = lines.join(runs.all(), "key").filter("id != keeper")
-    return lost.groupBy("id").agg(F.collect_list("key").alias("keys"))
+    return lost.groupBy("id").agg(F.collect_set("key").alias("keys"))
 
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_chars: int = 40,
