@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import written
+from shoplens.llm.storage import Steps, written
 
 END = b"\xff"  # ends every text and comes before every first word; no UTF-8 text holds it
 BLANK = b"\x20\x09\x0a\x0b\x0c\x0d"
@@ -287,12 +287,13 @@ def score_ngrams(docs: DataFrame, model: NgramModel, id_column: str = "doc_id",
     numbers, slots = (model.tokens, model.distinct, model.strength), 1 << SLOT_BITS
     size = model.slots.agg(F.sum(F.octet_length("bits"))).first()[0] or 0
     parts = min(slots, size // max_filter_bytes + 1)  # slots are of equal size, but for chance
+    steps = Steps("scores")
     for i in range(parts):
         sent = spark.sparkContext.broadcast(_filter_part(model.slots, slots * i // parts, slots * (i + 1) // parts))
         scored = _read_part(scored, sent, frequent, numbers, i == parts - 1)
         if i == parts - 1:
             scored = scored.withColumn("row", F.monotonically_increasing_id())
-        scored = written(scored, "scores")
+        scored = steps.written(scored)
         sent.destroy()
 
     total = F.lit(float(model.tokens + model.distinct + 1))

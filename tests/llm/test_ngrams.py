@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 
 from shoplens.llm import ngrams
+from shoplens.sources.marks import names_below
 from tests.llm.texts import ODD_TEXTS, documents, random_texts
 
 
@@ -70,3 +71,14 @@ def test_empty_tables(spark):
     rows = ngrams.score_ngrams(docs, ngrams.fit_ngrams(docs.filter("false"))).collect()
     assert sorted((r.n_tokens, r.n_known, r.base_score) for r in rows) == [(1, 0, 0.0), (3, 0, 0.0)]
     assert ngrams.score_ngrams(docs.filter("false"), ngrams.fit_ngrams(docs)).count() == 0
+
+
+def test_parts_of_the_filter_leave_one_folder(spark):
+    docs = documents(spark, random_texts(300, 8, vocabulary=3000, words=(50, 100)))
+    model, root = ngrams.fit_ngrams(docs), spark.sparkContext.getCheckpointDir()
+    folders = lambda: {f for f in names_below(spark, root) if f.startswith("shoplens-scores-")}
+    before, found = folders(), []
+    for size in (96 << 20, 20_000):
+        found.append(sorted((r.doc_id, round(r.score, 6)) for r in ngrams.score_ngrams(docs, model, max_filter_bytes=size).collect()))
+        assert len(folders() - before) == len(found)
+    assert found[0] == found[1]
