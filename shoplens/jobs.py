@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import churn, cohort, customers, delivery, master, models, quality, reports, revenue, rfm
+from shoplens.plans import (affinity, churn, cohort, customers, delivery, forecast, master, models, quality, reports, revenue, rfm,
+                            segments_over_time)
 from shoplens.session import job_dir, work_dir
-from shoplens.sources.tables import Tables
+from shoplens.sources.tables import Tables, table_path
 
 
 def _t(spark: SparkSession, base_dir: str) -> Tables:
@@ -161,3 +162,18 @@ def sql_report_run(spark, base_dir, out_dir=None):
 
 def notebook_report_run(spark, base_dir):
     return reports.notebook_report_run(_t(spark, base_dir), work_dir(spark, "notebook-report"))
+
+
+# Over time
+def first_delivery_retention(spark, base_dir): return delivery.first_delivery_retention(_t(spark, base_dir))
+def category_affinity(spark, base_dir): return affinity.category_affinity(_t(spark, base_dir))
+def rfm_segment_migration(spark, base_dir): return segments_over_time.rfm_segment_migration(_t(spark, base_dir))
+
+
+def winback_outcome(spark, base_dir):
+    updates = [spark.read.parquet(table_path(base_dir, name)) for name in ("shop_order_updates", "shop_payment_updates")]
+    return segments_over_time.winback_outcome(_t(spark, base_dir), *updates)
+
+
+def churn_forecast(spark, base_dir, out_dir=None):
+    return forecast.churn_forecast(_t(spark, base_dir), out_dir or work_dir(spark, "churn-forecast"))

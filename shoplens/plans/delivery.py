@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import calendar_days, round_half_up
-from shoplens.plans.common import accounts, delivered_orders, items, reviews
+from shoplens.functions.columns import calendar_days, percent, round_half_up
+from shoplens.plans.common import accounts, delivered_orders, items, reviews, snapshot_value
 from shoplens.sources.tables import Tables
 
 DELIVERED_AT = "order_delivered_customer_date"
@@ -185,3 +185,26 @@ def approx_delivery_days_quantiles(t: Tables, accuracy: int = 10000) -> DataFram
     return (q.select("customer_state", "orders", F.col("_q")[0].cast("int").alias("median_days"),
                      F.col("_q")[1].cast("int").alias("p90_days"))
             .orderBy(F.asc_nulls_first("customer_state")))
+
+
+def first_delivery_retention(t: Tables, days: int = 90) -> DataFrame:
+    """Per lateness bucket of persons' first orders: persons, and those who bought again within ``days`` days of the delivery.
+
+    Persons whose first order lacks a delivery or promised date, or was delivered too
+    recently to tell, are left out. Every order is compared with its person's first
+    one only.
+    """
+    person = "customer_unique_id"
+    o = (delivered_orders(t, "customer_id", BOUGHT, DELIVERED_AT, PROMISED, require=(BOUGHT,)).join(accounts(t, person), "customer_id")
+         .select(person, "order_id", BOUGHT, DELIVERED_AT, PROMISED))
+    window = F.make_dt_interval(F.lit(days))
+    first = (o.groupBy(person).agg(F.min(F.struct(BOUGHT, "order_id", DELIVERED_AT, PROMISED)).alias("first"))
+             .select(F.col(person).alias("who"), "first.order_id", F.col(f"first.{DELIVERED_AT}").alias("came"), F.col(f"first.{PROMISED}").alias("promised"))
+             .withColumnRenamed("order_id", "first_id")
+             .filter(F.col("came").isNotNull() & F.col("promised").isNotNull())
+             .filter(F.col("came") <= snapshot_value(o, BOUGHT) - window))
+    again = (F.col("order_id") != F.col("first_id")) & (F.col(BOUGHT) > F.col("came")) & (F.col(BOUGHT) <= F.col("came") + window)
+    persons = (o.join(first, F.col(person) == F.col("who")).groupBy("who", lateness_bucket(calendar_days("promised", "came")).alias("delivery_bucket"))
+               .agg(F.max(again).alias("again")))
+    return (persons.groupBy("delivery_bucket").agg(F.count("*").alias("customers"), F.count_if("again").alias("returned"))
+            .select("delivery_bucket", "customers", "returned", percent("returned", "customers").alias("return_pct")).orderBy("delivery_bucket"))

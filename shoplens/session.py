@@ -77,7 +77,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder that came from ``work_dir`` in this run."""
+    """Remove a folder that the caller has made in this run."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 

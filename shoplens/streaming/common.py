@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.sources.refresh import update_schema
 from shoplens.sources.tables import SCHEMAS
 
 
@@ -36,6 +37,14 @@ def use_disk_state_store(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
 
 
+def update_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Nightly updates of ``table`` read as a stream, files taken oldest first."""
+    reader = spark.readStream.schema(update_schema(table))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(stream_source_path(spark, source))
+
+
 def order_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Orders read as a stream with the declared schema, files taken oldest first."""
     reader = spark.readStream.schema(SCHEMAS["shop_orders"])

@@ -42,6 +42,6 @@ def odd() -> str:
 def duck_views(base_dir: str):
     import duckdb
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in (*TABLE_NAMES, "shop_order_updates", "shop_payment_updates"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(base_dir, name)}')")
     return con

@@ -6,7 +6,7 @@ import pytest
 
 from shoplens import jobs
 from shoplens.reference import reference_sql
-from shoplens.streaming import customer_last_purchase, daily_revenue
+from shoplens.streaming import customer_last_purchase, daily_revenue, order_refresh, overdue_orders
 
 from .compare import assert_same_rows
 from .conftest import duck_views
@@ -14,6 +14,8 @@ from .conftest import duck_views
 JOBS = {name: getattr(jobs, name) for name in reference_sql() if hasattr(jobs, name)}
 JOBS["streaming_daily_revenue"] = daily_revenue.streaming_daily_revenue_job
 JOBS["streaming_customer_last_purchase"] = customer_last_purchase.streaming_customer_last_purchase_job
+JOBS["nightly_order_refresh"] = order_refresh.nightly_order_refresh_job
+JOBS["streaming_overdue_orders"] = overdue_orders.streaming_overdue_orders_job
 
 
 def _check(spark, base_dir, name):
