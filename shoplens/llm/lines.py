@@ -75,7 +75,8 @@ def _shared_lines(docs: DataFrame, id_column: str, text_column: str, min_chars:
              .filter(F.col("id").isNotNull() & F.col("text").isNotNull()))
     lines = written(texts.mapInArrow(run, "id long, keys array<long>").select("id", F.explode("keys").alias("key")), "lines")
     shared = lines.groupBy("key").agg(F.count_distinct("id").alias("n")).filter(F.col("n") >= min_documents)
-    return written(lines.join(shared.select("key"), "key"), "shared-lines")
+    # Written first: a join with the counts themselves could not split a very common line.
+    return written(lines.join(written(shared.select("key"), "shared-keys"), "key"), "shared-lines")
 
 
 def repeated_lines(docs: DataFrame, id_column: str, text_column: str, min_chars: int, min_documents: int,
