@@ -8,7 +8,8 @@ the word's own (Dirichlet smoothing).
 
 The filter takes 12 bits for an entry, so about one question in a hundred about
 a missing entry is answered wrongly, whatever the size of the corpus. It is sent
-to the tasks in parts of bounded size, and texts are read once for each part.
+to the tasks in parts of bounded size. A task reads its texts once, some megabytes
+at a time, and asks one part after the other about them.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import Steps, written
+from shoplens.llm.storage import written
 
 END = b"\xff"  # ends every text and comes before every first word; no UTF-8 text holds it
 BLANK = b"\x20\x09\x0a\x0b\x0c\x0d"
@@ -31,6 +32,7 @@ BITS_PER_ENTRY, PROBES = 12, 3
 LEVELS = np.unique(np.ceil(np.sqrt(2.0) ** np.arange(100))).astype(np.int64)  # the smallest count of each level
 COUNTS = np.concatenate([[0.0], (LEVELS[:-1] + LEVELS[1:] - 1) / 2])  # the count that a level stands for
 _PIECE = 1 << 22  # bytes of text handled together
+_PIECES = 8  # how many times as much is handled together where the filter has as many parts
 
 
 def _mixed(a: np.ndarray) -> np.ndarray:
@@ -42,13 +44,13 @@ def _pairs(before: np.ndarray, words: np.ndarray) -> np.ndarray:
     return _mixed(before * np.uint64(0x9E3779B97F4A7C15) + words)
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds some megabytes of text, or one longer text."""
+def _pieces(batches: Iterator[pa.RecordBatch], column: int, size: int = _PIECE) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds at most about ``size`` bytes of text, or one longer text."""
     for batch in batches:
         start, held = 0, 0
         for i, text in enumerate(batch.column(column)):
             held += len(text.as_buffer() or b"") if text.is_valid else 0
-            if held >= _PIECE:
+            if held >= size:
                 yield batch.slice(start, i + 1 - start)
                 start, held = i + 1, 0
         if start < batch.num_rows:
@@ -198,6 +200,12 @@ class FilterPart:
     edges: np.ndarray
     data: bytes
 
+    def span(self, keys: np.ndarray) -> slice:
+        """Which of some sorted n-grams belong to this part."""
+        after = self.first + len(self.edges) - 1
+        low, high = (np.uint64(x) for x in (self.first << 64 - SLOT_BITS, (after << 64 - SLOT_BITS) - 1))
+        return slice(np.searchsorted(keys, low), np.searchsorted(keys, high, side="right"))
+
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each n-gram, by asking for one after the other; 0 for those of other parts."""
         out, bits = np.zeros(len(keys), dtype=np.uint8), np.frombuffer(self.data, np.uint8)
@@ -235,36 +243,40 @@ def _log_probability(words: np.ndarray, pairs: np.ndarray, sizes: np.ndarray, mo
     return np.add.reduceat(np.log10(p), np.cumsum(sizes) - sizes)
 
 
-def _read_part(texts: DataFrame, part: Broadcast, frequent: Broadcast, model: tuple[int, int, float], last: bool) -> DataFrame:
-    """Add what one part of the filter knows to ``levels``; the last part turns them into scores."""
+def _in_turn(parts: list[Broadcast]) -> Iterator[FilterPart]:
+    """The parts of the filter; of several, a task holds one at a time, where ``value`` would keep them all."""
+    for part in parts:
+        path = getattr(part, "_path", None)  # unset where Spark encrypts what it sends
+        yield part.load_from_path(path) if path and len(parts) > 1 else part.value
+
+
+def _scored(texts: DataFrame, parts: list[Broadcast], frequent: Broadcast, model: tuple[int, int, float]) -> DataFrame:
+    """Scores of texts, and the words that are not among the ``frequent`` ones."""
     log_total = np.log10(model[0] + model[1] + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, (common, counts) = _Words(), frequent.value
-        for piece in _pieces(batches, 1):
+        for piece in _pieces(batches, 1, _PIECE * min(len(parts), _PIECES)):
             words, before, sizes = hashes.tokens(piece.column(1))
             ends = np.cumsum(sizes)
             distinct, inverse = np.unique(words, return_inverse=True)
             pairs, pair_inverse = np.unique(_pairs(before, words), return_inverse=True)
-            levels = np.stack([part.value.levels(distinct)[inverse], part.value.levels(pairs)[pair_inverse]])
-            if piece.column(2).null_count == 0:
-                levels |= np.frombuffer(b"".join(piece.column(2).to_pylist()), np.uint8).reshape(-1, 2).T
-            if not last:
-                flat = np.ascontiguousarray(levels.T)
-                packed = [flat[b - n:b].tobytes() for b, n in zip(ends, sizes)]
-                yield pa.RecordBatch.from_arrays([piece.column(0), piece.column(1), pa.array(packed, pa.binary())], ["id", "text", "levels"])
-                continue
+            word_levels, pair_levels = np.zeros(len(distinct), np.uint8), np.zeros(len(pairs), np.uint8)
+            for part in _in_turn(parts):
+                for keys, levels in ((distinct, word_levels), (pairs, pair_levels)):
+                    span = part.span(keys)
+                    levels[span] = part.levels(keys[span])
             at = np.minimum(np.searchsorted(common, distinct), max(0, len(common) - 1))
             is_common = common[at] == distinct if len(common) else np.zeros(len(distinct), bool)
             base = np.where(is_common, np.log10((counts[at] if len(counts) else at) + 1) - log_total, 0.0)[inverse]
             is_common = is_common[inverse]
             rare = [words[b - n:b][~is_common[b - n:b]].view(np.int64) for b, n in zip(ends, sizes)]
+            score = _log_probability(word_levels[inverse], pair_levels[pair_inverse], sizes, model)
             yield pa.RecordBatch.from_arrays(
                 [piece.column(0), pa.array(sizes, pa.int64()), pa.array(np.add.reduceat(base, ends - sizes)), pa.array(rare, pa.list_(pa.int64())),
-                 pa.array(_log_probability(*levels, sizes, model))], ["id", "n_tokens", "base", "rare", "score"])
+                 pa.array(score)], ["id", "n_tokens", "base", "rare", "score"])
 
-    kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"id {kind}, n_tokens long, base double, rare array<long>, score double" if last else f"id {kind}, text string, levels binary")
+    return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, n_tokens long, base double, rare array<long>, score double")
 
 
 def score_ngrams(docs: DataFrame, model: NgramModel, id_column: str = "doc_id", text_column: str = "text",
@@ -283,17 +295,13 @@ def score_ngrams(docs: DataFrame, model: NgramModel, id_column: str = "doc_id",
     keys = top["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
     frequent = spark.sparkContext.broadcast((keys[order], top["n"].to_numpy(np.int64)[order]))
-    scored = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.lit(None).cast("binary").alias("levels"))
-    numbers, slots = (model.tokens, model.distinct, model.strength), 1 << SLOT_BITS
-    size = model.slots.agg(F.sum(F.octet_length("bits"))).first()[0] or 0
-    parts = min(slots, size // max_filter_bytes + 1)  # slots are of equal size, but for chance
-    steps = Steps("scores")
-    for i in range(parts):
-        sent = spark.sparkContext.broadcast(_filter_part(model.slots, slots * i // parts, slots * (i + 1) // parts))
-        scored = _read_part(scored, sent, frequent, numbers, i == parts - 1)
-        if i == parts - 1:
-            scored = scored.withColumn("row", F.monotonically_increasing_id())
-        scored = steps.written(scored)
+    slots, size = 1 << SLOT_BITS, model.slots.agg(F.sum(F.octet_length("bits"))).first()[0] or 0
+    edges = np.linspace(0, slots, min(slots, size // max_filter_bytes + 1) + 1).astype(int).tolist()  # slots are of equal size, but for chance
+    parts = [spark.sparkContext.broadcast(_filter_part(model.slots, *span)) for span in zip(edges, edges[1:])]
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    scored = _scored(texts, parts, frequent, (model.tokens, model.distinct, model.strength))
+    scored = written(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
+    for sent in (*parts, frequent):
         sent.destroy()
 
     total = F.lit(float(model.tokens + model.distinct + 1))
