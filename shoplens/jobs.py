@@ -24,7 +24,6 @@ def _delivered(spark, base_dir) -> DataFrame:
     return master.delivered_rows(master.master_table(_t(spark, base_dir)))
 
 
-
 def _delivered_for_scoring(spark, base_dir) -> DataFrame:
     return master.delivered_rows(master.master_table(_t(spark, base_dir), rfm.MASTER_COLUMNS))
 
@@ -72,8 +71,11 @@ def master_order_table(spark, base_dir):
     return master.write_master(_t(spark, base_dir), work_dir(spark, "master"))
 
 
-def master_row_counts(spark, base_dir): return master.master_row_counts(master.master_table(_t(spark, base_dir)))
-def monthly_revenue_master(spark, base_dir): return master.monthly_revenue_master(_delivered(spark, base_dir))
+def master_row_counts(spark, base_dir): return master.master_row_counts(master.master_totals(_t(spark, base_dir)))
+def monthly_revenue_master(spark, base_dir):
+    return master.monthly_revenue_master(master.delivered_rows(master.master_totals(_t(spark, base_dir))))
+
+
 def top_categories_master(spark, base_dir): return master.top_categories_master(_delivered(spark, base_dir))
 def review_score_distribution(spark, base_dir): return master.review_score_distribution(_delivered(spark, base_dir))
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import elapsed_days, month_key
+from shoplens.plans.common import items, order_payment_totals, reviews
 from shoplens.sources.tables import ROW_KEYS, SCHEMAS, Tables, distinct_rows, one_row_per_key
 
 MASTER_COLUMNS = (
@@ -78,6 +79,24 @@ def master_table(t: Tables, columns: list[str] | None = None) -> DataFrame:
     return master.select(*(columns or MASTER_COLUMNS))
 
 
+def master_totals(t: Tables) -> DataFrame:
+    """Per order, what its master rows come to, without building them.
+
+    ``rows`` is their number, lines times payments times reviews, each at least
+    one, and ``payment_value`` their sum, which repeats every payment once for
+    each line and review.
+    """
+    orders = distinct_rows(t.orders.select("order_id", "order_status", "order_purchase_timestamp"), "shop_orders")
+    lines = items(t).groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"))
+    scores = reviews(t, "review_score").groupBy("order_id").agg(F.count(F.lit(1)).alias("reviews"))
+    one = F.lit(1).cast("long")
+    repeats = F.coalesce("lines", one) * F.coalesce("reviews", one)
+    return (orders.join(lines, "order_id", "left").join(order_payment_totals(t), "order_id", "left").join(scores, "order_id", "left")
+            .select("order_id", "order_status", month_key("order_purchase_timestamp").alias("order_month"),
+                    (repeats * F.coalesce("payment_rows", one)).alias("rows"),
+                    (F.col("paid") * repeats.cast("decimal(12,0)")).alias("payment_value")))
+
+
 def delivered_rows(master: DataFrame) -> DataFrame:
     """Master rows whose status is exactly 'delivered' (the analysis script's filter)."""
     return master.filter(F.col("order_status") == "delivered")
@@ -98,10 +117,13 @@ def write_master(t: Tables, path: str) -> DataFrame:
 
 
 def master_row_counts(master: DataFrame) -> DataFrame:
-    """Rows and distinct orders of the master table and of its delivered subset."""
+    """Rows and distinct orders of the master table and of its delivered subset.
+
+    ``master`` holds the master rows, or one row per order with their number in ``rows``.
+    """
     delivered = F.col("order_status") == "delivered"
     per_order = master.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.max(delivered.cast("int")).alias("is_delivered"))
+        F.sum("rows" if "rows" in master.columns else F.lit(1)).alias("rows"), F.max(delivered.cast("int")).alias("is_delivered"))
     return per_order.agg(
         F.sum("rows").cast("long").alias("master_rows"),
         F.sum(F.col("rows") * F.coalesce("is_delivered", F.lit(0))).cast("long").alias("delivered_rows"),
@@ -112,7 +134,7 @@ def master_row_counts(master: DataFrame) -> DataFrame:
 
 
 def monthly_revenue_master(delivered: DataFrame) -> DataFrame:
-    """Monthly payment sum over delivered master rows, fan-out kept, not rounded."""
+    """Monthly payment sum over delivered master rows, or over their totals per order; fan-out kept, not rounded."""
     return (delivered.filter(F.col("order_month").isNotNull()).groupBy("order_month")
             .agg(F.coalesce(F.sum("payment_value"), F.lit(0)).cast("decimal(18,2)").alias("payment_value"))
             .orderBy("order_month"))

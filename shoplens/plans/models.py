@@ -40,10 +40,9 @@ LR_NAME, RF_NAME = "Logistic Regression", "Random Forest"
 CLASS_NAMES = ("Active", "Churned")
 
 
-def churn_split(scores: DataFrame, labels: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
+def churn_split(persons: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """Persons with the six features, the label and a reproducible stratified test flag."""
-    rows = scores.select(PERSON, *FEATURES).join(labels.select(PERSON, LABEL), PERSON)
-    split = stratified_split(rows, PERSON, LABEL, test_fraction, seed)
+    split = stratified_split(persons.select(PERSON, *FEATURES, LABEL), PERSON, LABEL, test_fraction, seed)
     return split.select(PERSON, *FEATURES, LABEL, "is_test").checkpoint(eager=True)
 
 
@@ -104,8 +103,9 @@ class ChurnModels:
     split: DataFrame
 
     @classmethod
-    def of(cls, scores: DataFrame, labels: DataFrame) -> "ChurnModels":
-        return cls(churn_split(scores, labels))
+    def of(cls, persons: DataFrame) -> "ChurnModels":
+        """Models of scored persons that hold their label."""
+        return cls(churn_split(persons))
 
     @cached_property
     def lr(self) -> PipelineModel:

@@ -13,19 +13,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import calendar_days, elapsed_days, is_delivered, percent, round_half_up
-from shoplens.sources.tables import ROW_KEYS, SCHEMAS, TABLE_NAMES, Tables, distinct_rows, one_row_per_key
+from shoplens.sources.tables import ROW_KEYS, SCHEMAS, TABLE_NAMES, Tables, distinct_rows
 
 ORDER_TIME = "order_purchase_timestamp"
 DELIVERED_AT = "order_delivered_customer_date"
 
 
-def _orders(t: Tables) -> DataFrame:
-    return one_row_per_key(t.orders, "shop_orders")
+def _orders(t: Tables, *columns: str) -> DataFrame:
+    """Each order once, with ``columns``."""
+    return distinct_rows(t.orders.select("order_id", *columns), "shop_orders")
 
 
 def order_null_audit(t: Tables) -> DataFrame:
     """Orders and the orders missing status, purchase time and delivery time."""
-    o = _orders(t).select("order_status", ORDER_TIME, DELIVERED_AT)
+    o = _orders(t, "order_status", ORDER_TIME, DELIVERED_AT)
     agg = o.agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.count_if(F.col("order_status").isNull()).alias("null_status"),
@@ -39,7 +40,7 @@ def order_null_audit(t: Tables) -> DataFrame:
 
 def order_status_share(t: Tables) -> DataFrame:
     """Orders per status (letter case folded to lower) and each status's percent of all orders."""
-    o = _orders(t).select(F.lower("order_status").alias("order_status"))
+    o = _orders(t, "order_status").select(F.lower("order_status").alias("order_status"))
     counts = o.groupBy("order_status").agg(F.count(F.lit(1)).alias("order_count"))
     everything = Window.partitionBy()
     return (counts.select(
@@ -64,7 +65,7 @@ def order_first_last_date(t: Tables) -> DataFrame:
 
 def order_status_counts(t: Tables) -> DataFrame:
     """Frequency of each exact, non-null status value."""
-    return (_orders(t).select("order_status").filter(F.col("order_status").isNotNull())
+    return (_orders(t, "order_status").filter(F.col("order_status").isNotNull())
             .groupBy("order_status").agg(F.count(F.lit(1)).alias("order_count"))
             .orderBy(F.desc("order_count"), "order_status"))
 
@@ -82,7 +83,7 @@ def _null_profile_long(df: DataFrame, columns: list[str]) -> DataFrame:
 def order_column_null_profile(t: Tables) -> DataFrame:
     """Null count of every orders column, in schema order."""
     cols = SCHEMAS["shop_orders"].fieldNames()
-    prof = _null_profile_long(_orders(t), cols)
+    prof = _null_profile_long(distinct_rows(t.orders.select(*cols), "shop_orders"), cols)
     order = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("column_name"))
     return prof.orderBy(order).select("column_name", F.col("null_count").cast("long"))
 
@@ -179,7 +180,7 @@ ANOMALY_CHECKS = ("delivered_before_purchase", "delivered_without_date", "date_w
 
 def anomaly_rows(t: Tables) -> DataFrame:
     """(order_id, check_name) for every failed date/status check; an order may fail several."""
-    o = _orders(t)
+    o = _orders(t, "order_status", ORDER_TIME, "order_approved_at", DELIVERED_AT)
     bought, delivered_at, approved = F.col(ORDER_TIME), F.col(DELIVERED_AT), F.col("order_approved_at")
     delivered = F.coalesce(is_delivered("order_status"), F.lit(False))
     checks = [
@@ -210,7 +211,7 @@ def delivery_date_anomalies(t: Tables, audit_path: str) -> DataFrame:
 
 def order_delivery_times(t: Tables) -> DataFrame:
     """Per delivered-dated order: calendar and elapsed delivery days, and days late."""
-    o = _orders(t).filter(F.col(DELIVERED_AT).isNotNull())
+    o = _orders(t, "order_status", ORDER_TIME, DELIVERED_AT, "order_estimated_delivery_date").filter(F.col(DELIVERED_AT).isNotNull())
     late = calendar_days("order_estimated_delivery_date", DELIVERED_AT)
     return o.select("order_id", "order_status",
                     calendar_days(ORDER_TIME, DELIVERED_AT).cast("int").alias("calendar_days"),

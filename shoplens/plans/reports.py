@@ -76,7 +76,7 @@ class Analysis:
     @property
     def models(self) -> models.ChurnModels:
         if self._models is None:
-            self._models = models.ChurnModels.of(self.scores, self.labels)
+            self._models = models.ChurnModels.of(churn.with_churn_label(self.scores))
         return self._models
 
 

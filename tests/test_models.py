@@ -19,7 +19,7 @@ from shoplens.sources.tables import Tables
 def fitted(spark, sf01):
     scores = rfm.rfm_master_scores(master.delivered_rows(master.master_table(Tables(spark, sf01)))).checkpoint()
     labels = churn.churn_labels_master(scores)
-    return models.ChurnModels.of(scores, labels), scores, labels
+    return models.ChurnModels.of(churn.with_churn_label(scores)), scores, labels
 
 
 def brute_auc(rows):
@@ -145,7 +145,7 @@ def test_risk_scores_cover_every_person(fitted):
 
 def test_forest_gives_equal_rows_for_equal_splits(fitted):
     ready, scores, labels = fitted
-    again = models.ChurnModels.of(scores.repartition(5), labels)
+    again = models.ChurnModels.of(churn.with_churn_label(scores.repartition(5)))
     assert sorted(again.rf_scores.collect()) == sorted(ready.rf_scores.collect())
     assert "lr" not in vars(again)  # only the model in use is fitted
 

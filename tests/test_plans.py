@@ -97,6 +97,20 @@ def scan_columns(df) -> list[set[str]]:
             for name, node in _nodes(_final_plan(df)) if name == "FileSourceScanExec"]
 
 
+@pytest.mark.parametrize("name", ["monthly_revenue_master", "master_row_counts"])
+def test_totals_of_master_rows_are_found_per_order(spark, sf01, name):
+    made = 0
+    for node, plan in _nodes(_final_plan(getattr(jobs, name)(spark, sf01))):
+        if node.endswith("JoinExec"):
+            made = max(made, plan.metrics().apply("numOutputRows").value())
+    assert 0 < made <= Tables(spark, sf01).orders.select("order_id").distinct().count()
+
+
+@pytest.mark.parametrize("name", ["order_status_share", "order_status_counts", "order_null_audit"])
+def test_order_audits_remove_repeats_by_hashing(spark, sf01, name):
+    assert "SortAggregateExec" not in {node for node, _ in _nodes(_final_plan(getattr(jobs, name)(spark, sf01)))}
+
+
 @pytest.mark.parametrize("name", ["monthly_revenue_master", "review_score_distribution", "churn_flags",
                                   "delivery_by_state", "referential_integrity_audit", "order_null_audit",
                                   "seller_delivery_performance", "late_delivery_by_state"])
