@@ -14,6 +14,7 @@ the list.
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -111,6 +112,11 @@ def _with_first_copies(pages: DataFrame, min_bytes: int) -> DataFrame:
             .select("id", "url", "html", "refers_to"))
 
 
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The store of an address and the path in it. Spark's names for S3 (``s3a``, ``s3n``) are ``s3`` to Arrow."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def write_archives(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html",
                    min_revisit_bytes: int = 100, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Write every page as a record and return the list of archives (``path``, ``records``).
@@ -124,7 +130,7 @@ def write_archives(pages: DataFrame, id_column: str = "page_id", url_column: str
     folder = work_dir(pages.sparkSession, "warc")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = file_system(folder)
         out, count, path = None, 0, f"{root}/{uuid.uuid4().hex}.warc.gz"
         for batch in batches:
             for page_id, url, html, refers_to in zip(*batch.columns):
@@ -152,7 +158,7 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
                             ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("intact", pa.bool_()), ("payload", pa.binary())])
         for batch in batches:
             for uri in batch.column(0):
-                store, path = fs.FileSystem.from_uri(uri.as_py())
+                store, path = file_system(uri.as_py())
                 with store.open_input_stream(path, compression=None) as stream:
                     rows, held = [], 0
                     for data in members(stream):

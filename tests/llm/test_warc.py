@@ -48,3 +48,10 @@ def test_damaged_and_cut_archives():
 def test_empty_table(spark):
     archives = warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"))
     assert warc.read_archives(archives).count() == 0
+
+
+def test_addresses_as_spark_writes_them():
+    for scheme in ("s3", "s3a", "s3n"):
+        store, path = warc.file_system(f"{scheme}://bucket/archives?region=eu-west-1")
+        assert (store.type_name, path) == ("s3", "bucket/archives")
+    assert warc.file_system("file:///data/archives")[1] == "/data/archives"
