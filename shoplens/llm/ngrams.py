@@ -31,8 +31,8 @@ SLOT_BITS = 12
 BITS_PER_ENTRY, PROBES = 12, 3
 LEVELS = np.unique(np.ceil(np.sqrt(2.0) ** np.arange(100))).astype(np.int64)  # the smallest count of each level
 COUNTS = np.concatenate([[0.0], (LEVELS[:-1] + LEVELS[1:] - 1) / 2])  # the count that a level stands for
-_PIECE = 1 << 22  # bytes of text handled together
-_PIECES = 8  # how many times as much is handled together where the filter has as many parts
+_PIECE = 1 << 21  # bytes of text hashed together
+_PIECES = 12  # at most so many pieces are looked up together, to load the parts of a large filter less often
 
 
 def _mixed(a: np.ndarray) -> np.ndarray:
@@ -44,13 +44,13 @@ def _pairs(before: np.ndarray, words: np.ndarray) -> np.ndarray:
     return _mixed(before * np.uint64(0x9E3779B97F4A7C15) + words)
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], column: int, size: int = _PIECE) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most about ``size`` bytes of text, or one longer text."""
+def _pieces(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about two megabytes of text, or one longer text."""
     for batch in batches:
         start, held = 0, 0
         for i, text in enumerate(batch.column(column)):
             held += len(text.as_buffer() or b"") if text.is_valid else 0
-            if held >= size:
+            if held >= _PIECE:
                 yield batch.slice(start, i + 1 - start)
                 start, held = i + 1, 0
         if start < batch.num_rows:
@@ -243,38 +243,48 @@ def _log_probability(words: np.ndarray, pairs: np.ndarray, sizes: np.ndarray, mo
     return np.add.reduceat(np.log10(p), np.cumsum(sizes) - sizes)
 
 
-def _in_turn(parts: list[Broadcast]) -> Iterator[FilterPart]:
-    """The parts of the filter; of several, a task holds one at a time, where ``value`` would keep them all."""
-    for part in parts:
-        path = getattr(part, "_path", None)  # unset where Spark encrypts what it sends
-        yield part.load_from_path(path) if path and len(parts) > 1 else part.value
+def _part(sent: Broadcast, alone: bool) -> FilterPart:
+    """A part of the filter; ``value`` would keep each in memory, so only one that is alone is taken from there."""
+    path = getattr(sent, "_path", None)  # unset where Spark encrypts what it sends
+    return sent.value if alone or not path else sent.load_from_path(path)
 
 
 def _scored(texts: DataFrame, parts: list[Broadcast], frequent: Broadcast, model: tuple[int, int, float]) -> DataFrame:
     """Scores of texts, and the words that are not among the ``frequent`` ones."""
     log_total = np.log10(model[0] + model[1] + 1)
 
+    def scored(held: list[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        ids, (words, pairs, sizes) = pa.concat_arrays([h[0] for h in held]), (np.concatenate([h[i] for h in held]) for i in (1, 2, 3))
+        (common, counts), ends = frequent.value, np.cumsum(sizes)
+        distinct, inverse = np.unique(words, return_inverse=True)
+        pairs, pair_inverse = np.unique(pairs, return_inverse=True)
+        word_levels, pair_levels = np.zeros(len(distinct), np.uint8), np.zeros(len(pairs), np.uint8)
+        for sent in parts:
+            part = _part(sent, len(parts) == 1)
+            for keys, levels in ((distinct, word_levels), (pairs, pair_levels)):
+                span = part.span(keys)
+                levels[span] = part.levels(keys[span])
+            del part  # before the next one is loaded
+        at = np.minimum(np.searchsorted(common, distinct), max(0, len(common) - 1))
+        is_common = common[at] == distinct if len(common) else np.zeros(len(distinct), bool)
+        base = np.where(is_common, np.log10((counts[at] if len(counts) else at) + 1) - log_total, 0.0)[inverse]
+        is_common = is_common[inverse]
+        rare = [words[b - n:b][~is_common[b - n:b]].view(np.int64) for b, n in zip(ends, sizes)]
+        score = _log_probability(word_levels[inverse], pair_levels[pair_inverse], sizes, model)
+        return pa.RecordBatch.from_arrays(
+            [ids, pa.array(sizes, pa.int64()), pa.array(np.add.reduceat(base, ends - sizes)), pa.array(rare, pa.list_(pa.int64())), pa.array(score)],
+            ["id", "n_tokens", "base", "rare", "score"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, (common, counts) = _Words(), frequent.value
-        for piece in _pieces(batches, 1, _PIECE * min(len(parts), _PIECES)):
+        hashes, held = _Words(), []
+        for piece in _pieces(batches, 1):
             words, before, sizes = hashes.tokens(piece.column(1))
-            ends = np.cumsum(sizes)
-            distinct, inverse = np.unique(words, return_inverse=True)
-            pairs, pair_inverse = np.unique(_pairs(before, words), return_inverse=True)
-            word_levels, pair_levels = np.zeros(len(distinct), np.uint8), np.zeros(len(pairs), np.uint8)
-            for part in _in_turn(parts):
-                for keys, levels in ((distinct, word_levels), (pairs, pair_levels)):
-                    span = part.span(keys)
-                    levels[span] = part.levels(keys[span])
-            at = np.minimum(np.searchsorted(common, distinct), max(0, len(common) - 1))
-            is_common = common[at] == distinct if len(common) else np.zeros(len(distinct), bool)
-            base = np.where(is_common, np.log10((counts[at] if len(counts) else at) + 1) - log_total, 0.0)[inverse]
-            is_common = is_common[inverse]
-            rare = [words[b - n:b][~is_common[b - n:b]].view(np.int64) for b, n in zip(ends, sizes)]
-            score = _log_probability(word_levels[inverse], pair_levels[pair_inverse], sizes, model)
-            yield pa.RecordBatch.from_arrays(
-                [piece.column(0), pa.array(sizes, pa.int64()), pa.array(np.add.reduceat(base, ends - sizes)), pa.array(rare, pa.list_(pa.int64())),
-                 pa.array(score)], ["id", "n_tokens", "base", "rare", "score"])
+            held.append((piece.column(0), words, _pairs(before, words), sizes))
+            if len(held) >= min(len(parts), _PIECES):
+                yield scored(held)
+                held = []
+        if held:
+            yield scored(held)
 
     return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, n_tokens long, base double, rare array<long>, score double")
 
