@@ -169,6 +169,10 @@ def notebook_report_run(spark, base_dir):
 # Over time
 def first_delivery_retention(spark, base_dir): return delivery.first_delivery_retention(_t(spark, base_dir))
 def category_affinity(spark, base_dir): return affinity.category_affinity(_t(spark, base_dir))
+def winback_offers(spark, base_dir):
+    return affinity.winback_offers(_t(spark, base_dir), rfm.winback_targets(_scores(spark, base_dir)))
+
+
 def rfm_segment_migration(spark, base_dir): return segments_over_time.rfm_segment_migration(_t(spark, base_dir))
 
 
