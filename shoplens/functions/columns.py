@@ -26,6 +26,11 @@ def is_delivered(status: str | Column = "order_status", exact: bool = False) ->
     return (s == DELIVERED) if exact else (F.lower(s) == DELIVERED)
 
 
+def is_open(status: str | Column = "order_status") -> Column:
+    """True for orders that are neither delivered nor given up; a null status is open."""
+    return F.coalesce(~F.lower(col(status)).isin(DELIVERED, "canceled", "unavailable"), F.lit(True))
+
+
 def month_key(ts: str | Column) -> Column:
     """Calendar month of a timestamp as 'yyyy-MM' (null stays null)."""
     return F.date_format(col(ts), "yyyy-MM")

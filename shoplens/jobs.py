@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import (affinity, churn, cohort, customers, delivery, forecast, master, models, quality, reports, revenue, rfm,
-                            segments_over_time)
+from shoplens.plans import (affinity, churn, cohort, customers, delivery, forecast, late_forecast, master, models, quality, reports, revenue,
+                            review_insight, rfm, segments_over_time)
 from shoplens.session import job_dir, work_dir
 from shoplens.sources.tables import Tables, table_path
 
@@ -135,6 +135,10 @@ def approx_delivery_days_quantiles(spark, base_dir):
     return delivery.approx_delivery_days_quantiles(_t(spark, base_dir))
 
 
+def review_complaint_words(spark, base_dir): return review_insight.review_complaint_words(_t(spark, base_dir))
+def review_score_drivers(spark, base_dir): return review_insight.review_score_drivers(_t(spark, base_dir))
+
+
 # Churn models
 def churn_split(spark, base_dir): return _analysis(spark, base_dir).models.split
 def churn_model_lr(spark, base_dir): return _analysis(spark, base_dir).models.lr_scores
@@ -183,3 +187,8 @@ def winback_outcome(spark, base_dir):
 
 def churn_forecast(spark, base_dir, out_dir=None):
     return forecast.churn_forecast(_t(spark, base_dir), out_dir or work_dir(spark, "churn-forecast"))
+
+
+def late_delivery_forecast(spark, base_dir, out_dir=None):
+    updates = spark.read.parquet(table_path(base_dir, "shop_order_updates"))
+    return late_forecast.late_delivery_forecast(_t(spark, base_dir), updates, out_dir or work_dir(spark, "late-forecast"))

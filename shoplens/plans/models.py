@@ -46,13 +46,13 @@ def churn_split(persons: DataFrame, test_fraction: float = 0.2, seed: int = 42)
     return split.select(PERSON, *FEATURES, LABEL, "is_test").checkpoint(eager=True)
 
 
-def _training_rows(split: DataFrame, features) -> DataFrame:
+def _training_rows(split: DataFrame, features, key: str = PERSON, label: str = LABEL) -> DataFrame:
     return split.filter(~F.col("is_test")).select(
-        PERSON, *[F.col(c).cast("double").alias(c) for c in features], F.col(LABEL).cast("double").alias("label"))
+        key, *[F.col(c).cast("double").alias(c) for c in features], F.col(label).cast("double").alias("label"))
 
 
-def _feature_rows(df: DataFrame, features, keep) -> DataFrame:
-    return df.select(PERSON, *[F.col(c).cast("double").alias(c) for c in features], F.col(LABEL), *keep)
+def _feature_rows(df: DataFrame, features, keep, key: str, label: str) -> DataFrame:
+    return df.select(key, *[F.col(c).cast("double").alias(c) for c in features], F.col(label), *keep)
 
 
 def fit_logistic(split: DataFrame, features=FEATURES, max_iter: int = 500, c: float = 1.0) -> PipelineModel:
@@ -69,13 +69,13 @@ def fit_logistic(split: DataFrame, features=FEATURES, max_iter: int = 500, c: fl
 
 
 def fit_forest(split: DataFrame, features=FEATURES, trees: int = 100, seed: int = 42,
-               max_depth: int = 12, max_bins: int = 64, partitions: int = 32) -> PipelineModel:
+               max_depth: int = 12, max_bins: int = 64, partitions: int = 32, key: str = PERSON, label: str = LABEL) -> PipelineModel:
     """Fit a random forest of Gini trees on the raw training features.
 
     The forest samples rows by partition and position, so these are fixed: the
-    same persons and seed give the same trees.
+    same persons and seed give the same trees. ``key`` must be unique.
     """
-    train = _training_rows(split, features).repartition(partitions, PERSON).sortWithinPartitions(PERSON)
+    train = _training_rows(split, features, key, label).repartition(partitions, key).sortWithinPartitions(key)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(features), outputCol="features"),
         RandomForestClassifier(numTrees=trees, seed=seed, impurity="gini", featureSubsetStrategy="sqrt",
@@ -84,11 +84,12 @@ def fit_forest(split: DataFrame, features=FEATURES, trees: int = 100, seed: int
     return pipeline.fit(train)
 
 
-def score(model: PipelineModel, rows: DataFrame, features=FEATURES, keep: tuple[str, ...] = ()) -> DataFrame:
-    """(person, churned, probability of class 1, prediction = probability > 0.5), then the columns to keep."""
-    scored = model.transform(_feature_rows(rows, features, keep))
+def score(model: PipelineModel, rows: DataFrame, features=FEATURES, keep: tuple[str, ...] = (), key: str = PERSON,
+          label: str = LABEL) -> DataFrame:
+    """(key, label, probability of class 1, prediction = probability > 0.5), then the columns to keep."""
+    scored = model.transform(_feature_rows(rows, features, keep, key, label))
     prob = vector_to_array("probability")[1]
-    return scored.select(PERSON, F.col(LABEL).cast("int").alias(LABEL), prob.alias("probability"),
+    return scored.select(key, F.col(label).cast("int").alias(label), prob.alias("probability"),
                          (prob > 0.5).cast("int").alias("prediction"), *keep)
 
 

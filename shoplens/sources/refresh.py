@@ -52,12 +52,15 @@ def last_version(spark: SparkSession, table_dir: str, before: int | None = None)
 
 
 def refresh_table(export: DataFrame, updates: DataFrame, table: str, state_dir: str,
-                  after: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
+                  after: Callable[[DataFrame, int], None] | None = None,
+                  combine: Callable[[DataFrame, DataFrame, str], DataFrame] | None = None) -> DataFrame:
     """Take in the updates that have arrived since the last run and return the current table.
 
     ``updates`` is a stream; ``state_dir`` holds the table's versions and what has
     been taken, and must be the same in every run. ``after`` is called with the new
     table and its version after each batch; it may be called again with the same.
+    ``combine`` makes a version from the one before and a batch, ``with_updates`` if
+    not given; it must make the same of a batch that it gets twice.
     """
     spark, table_dir, made = export.sparkSession, f"{state_dir}/{table}", []
 
@@ -65,7 +68,7 @@ def refresh_table(export: DataFrame, updates: DataFrame, table: str, state_dir:
         before = last_version(spark, table_dir, number)
         rows = spark.read.parquet(before) if before else export
         path = f"{table_dir}/version={number}"
-        with_updates(rows, batch, table).write.mode("overwrite").parquet(path)
+        (combine or with_updates)(rows, batch, table).write.mode("overwrite").parquet(path)
         made.append(path)
         if len(made) > 2:  # a replay needs the version before the last, no older one
             remove_folder(spark, made.pop(0))

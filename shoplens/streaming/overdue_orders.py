@@ -11,21 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import calendar_days
+from shoplens.functions.columns import calendar_days, is_open
 from shoplens.session import work_dir
 from shoplens.sources.refresh import EXPORTED, last_version, refresh_table
 from shoplens.sources.tables import Tables, table_path
 from shoplens.streaming.common import update_stream
 
-CLOSED = ("delivered", "canceled", "unavailable")
-
-
 def overdue_orders(orders: DataFrame) -> DataFrame:
     """Open orders whose promised date is before the day of the latest export; a null status is open."""
     today = orders.agg(F.to_date(F.max(EXPORTED)).alias("today")).scalar()
-    is_open = F.col("order_status").isNull() | ~F.lower("order_status").isin(*CLOSED)
     promised = F.to_date("order_estimated_delivery_date")
-    return (orders.filter(is_open).select("order_id", "customer_id", "order_status", promised.alias("promised_date"),
+    return (orders.filter(is_open()).select("order_id", "customer_id", "order_status", promised.alias("promised_date"),
                                           calendar_days("order_estimated_delivery_date", today).cast("int").alias("days_overdue"))
             .filter(F.col("days_overdue") >= 1))
 

@@ -6,7 +6,7 @@ import pytest
 
 from shoplens import jobs
 from shoplens.reference import reference_sql
-from shoplens.streaming import customer_last_purchase, daily_revenue, order_refresh, overdue_orders
+from shoplens.streaming import customer_last_purchase, daily_revenue, order_history, order_refresh, overdue_orders
 
 from .compare import assert_same_rows
 from .conftest import duck_views
@@ -15,6 +15,7 @@ JOBS = {name: getattr(jobs, name) for name in reference_sql() if hasattr(jobs, n
 JOBS["streaming_daily_revenue"] = daily_revenue.streaming_daily_revenue_job
 JOBS["streaming_customer_last_purchase"] = customer_last_purchase.streaming_customer_last_purchase_job
 JOBS["nightly_order_refresh"] = order_refresh.nightly_order_refresh_job
+JOBS["order_history"] = order_history.order_history_job
 JOBS["streaming_overdue_orders"] = overdue_orders.streaming_overdue_orders_job
 
 
