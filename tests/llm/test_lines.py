@@ -51,3 +51,32 @@ def test_empty_table_and_null_ids(spark):
     assert lines.drop_repeated_lines(docs.filter("false")).count() == 0
     assert lines.drop_repeated_lines(docs.withColumn("doc_id", F.lit(None).cast("long"))).agg(F.sum("n_dropped")).first()[0] == 0
     assert lines.drop_repeated_lines(docs).filter("n_dropped = 0").select("doc_id").collect() == [(5,)]
+
+
+def test_later_documents_meet_earlier_runs(spark, tmp_path):
+    known, new = "a line that the first documents share and keep once", "a line that only later documents share among them"
+    docs = documents(spark, [known] * 6 + [f"{new}\n{known}"] * 5 + [f"{new[:-1]}\n{known.upper()}"])
+    first, later = docs.filter("doc_id < 6"), docs.filter("doc_id >= 6")
+    for _ in range(2):  # the second time changes nothing
+        found = lines.drop_repeated_lines(first, runs_dir=str(tmp_path / "runs"))
+        assert sorted((r.doc_id, r.n_dropped) for r in found.collect()) == [(i, int(i < 5)) for i in range(6)]
+    for _ in range(2):
+        found = lines.drop_repeated_lines(later, runs_dir=str(tmp_path / "runs"))
+        assert {r.doc_id: r.text for r in found.collect()} == {i: "" for i in range(6, 10)} | {10: new, 11: new[:-1]}
+
+
+def test_runs_are_joined_as_they_lie(spark):
+    runs, rng, kept = lines.LineRuns(spark, fanout=3), random.Random(5), {}
+    for keeper in range(7):
+        keys = {rng.randint(-60, 60) for _ in range(30)}
+        runs.add_new(spark.createDataFrame([(k, keeper) for k in keys], "key long, keeper long"))
+        kept = {k: keeper for k in keys} | kept
+    assert dict(runs.all().collect()) == kept and runs.all().count() == len(kept)
+    assert [len(level) for level in runs.levels] == [1, 2]
+    with runs._sorted_runs() as tables:
+        keys = spark.range(-80, 80).select(F.col("id").alias("key")).groupBy("key").count()
+        found = runs.missing(keys, tables)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("SortMergeJoin") == 3
+        assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1  # those of the new keys
+        assert {r.key for r in found.collect()} == set(range(-80, 80)) - kept.keys()
