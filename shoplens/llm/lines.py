@@ -87,6 +87,9 @@ class LineRuns:
 
     def add_new(self, batch: DataFrame) -> None:
         """Add the keys of ``batch`` (key, keeper), each there once, that no run holds yet."""
+        if self.levels:
+            # Written first: Spark would move the joins before the grouping that made the keys single.
+            batch = written(batch, "line-keys")
         with self._sorted_runs() as runs:
             self._put(self.missing(batch, runs), 0)
 
