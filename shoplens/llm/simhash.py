@@ -11,6 +11,10 @@ different fingerprints would give a number of pairs that grows with its square;
 such fingerprints are linked through the points around them instead: two lie
 within k bits of each other exactly if they share a point close enough to both.
 That takes a fixed number of rows for each fingerprint and loses no link.
+
+Joins ask for a sort-merge join: Spark's estimate of a table's size leaves out
+what ``explode`` adds, so it would send large tables to every worker by way of
+the driver.
 """
 
 from __future__ import annotations
@@ -101,7 +105,7 @@ def _links_around(prints: DataFrame, max_distance: int) -> DataFrame:
                .groupBy("point").agg(F.min("print").alias("centre"), F.count("*").alias("n")))
     if max_distance % 2 == 0:
         centres = centres.filter("n > 1")
-    return points.join(centres, "point").filter("print != centre").select(F.col("print").alias("a"), F.col("centre").alias("b"))
+    return points.join(centres.hint("merge"), "point").filter("print != centre").select(F.col("print").alias("a"), F.col("centre").alias("b"))
 
 
 def fingerprint_links(prints: DataFrame, max_distance: int, pairs_up_to: int = 8) -> DataFrame:
@@ -114,10 +118,10 @@ def fingerprint_links(prints: DataFrame, max_distance: int, pairs_up_to: int = 8
         raise ValueError("max_distance must be 1 or 2")
     variants = prints.select("print", F.explode(deletion_variants("print", max_distance)).alias("variant"))
     shared = variants.groupBy("variant").agg(F.count("*").alias("n")).filter("n > 1")
-    met = written(variants.join(shared, "variant"), "variants")
+    met = written(variants.join(shared.hint("merge"), "variant"), "variants")
     few = met.filter(F.col("n") <= pairs_up_to)
     pairs = (few.select("variant", F.col("print").alias("a"))
-             .join(few.select("variant", F.col("print").alias("b")), "variant")
+             .join(few.select("variant", F.col("print").alias("b")).hint("merge"), "variant")
              .filter("a < b")
              .filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
              .select("a", "b"))
@@ -139,11 +143,11 @@ def simhash_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     prints = written(with_fingerprints(docs, id_column, text_column, shingle_words), "prints")
     distinct = written(prints.groupBy("print").agg(F.min("id").alias("first_id")), "prints")
     roots = connected_components(fingerprint_links(distinct.select("print"), max_distance), "a", "b")
-    rooted = (distinct.join(roots.withColumnRenamed("node", "print"), "print", "left")
+    rooted = (distinct.join(roots.withColumnRenamed("node", "print").hint("merge"), "print", "left")
               .withColumn("root", F.coalesce("root", "print")))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = written(rooted.join(smallest, "root").select("print", "component_id"), "groups")
-    return prints.join(groups, "print").select(
+    groups = written(rooted.join(smallest.hint("merge"), "root").select("print", "component_id"), "groups")
+    return prints.join(groups.hint("merge"), "print").select(
         F.col("id").alias(id_column),
         F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
         "component_id")

@@ -77,3 +77,18 @@ def test_empty_table_and_null_ids(spark):
     assert simhash.simhash_groups(docs.filter("false")).count() == 0
     nulls = docs.withColumn("doc_id", F.lit(None).cast("long"))
     assert [r.component_id for r in simhash.simhash_groups(nulls).collect()] == [None]
+
+
+def test_no_table_goes_through_the_driver(spark, monkeypatch):
+    """Tables that grow with the documents are joined by sort-merge joins, however small Spark thinks they are."""
+    plans = []
+
+    def written(df, name, write=simhash.written):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name)
+
+    monkeypatch.setattr(simhash, "written", written)
+    texts = random_texts(30, 2)
+    written(simhash.simhash_groups(documents(spark, texts + [t + " more" for t in texts] + texts[:5])), "groups")
+    assert sum("SortMergeJoin" in plan for plan in plans) >= 4
+    assert not [plan for plan in plans if "Broadcast" in plan]
