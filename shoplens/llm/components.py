@@ -2,7 +2,8 @@
 
 Every step is a grouping and a join of the link table; no component is ever
 gathered in one place, so its size does not matter. The number of steps grows
-with the logarithm of the longest chain of links.
+with the logarithm of the longest chain of links. The joins are sort-merge joins,
+so that no part of the table goes through the driver.
 """
 
 from __future__ import annotations
@@ -18,14 +19,14 @@ def _large_star(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
     smallest = both.groupBy("high").agg(F.least(F.min("low"), F.col("high")).alias("root"))
     return (links.select(F.col("low").alias("node"), F.col("high").alias("larger"))
-            .join(smallest.withColumnRenamed("high", "node"), "node")
+            .join(smallest.withColumnRenamed("high", "node").hint("merge"), "node")
             .select(F.col("larger").alias("high"), F.col("root").alias("low")).distinct())
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the smallest of them."""
     smallest = links.groupBy("high").agg(F.min("low").alias("root"))
-    moved = (links.join(smallest, "high").filter(F.col("low") != F.col("root"))
+    moved = (links.join(smallest.hint("merge"), "high").filter(F.col("low") != F.col("root"))
              .select(F.col("low").alias("high"), F.col("root").alias("low")))
     return moved.unionByName(smallest.withColumnRenamed("root", "low")).distinct()
 

@@ -9,7 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from shoplens.llm import simhash
+from shoplens.llm import components, simhash
 from tests.llm.texts import ODD_TEXTS, documents, random_texts
 
 
@@ -88,6 +88,7 @@ def test_no_table_goes_through_the_driver(spark, monkeypatch):
         return write(df, name)
 
     monkeypatch.setattr(simhash, "written", written)
+    monkeypatch.setattr(components, "written", written)
     texts = random_texts(30, 2)
     written(simhash.simhash_groups(documents(spark, texts + [t + " more" for t in texts] + texts[:5])), "groups")
     assert sum("SortMergeJoin" in plan for plan in plans) >= 4
