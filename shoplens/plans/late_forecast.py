@@ -79,7 +79,7 @@ def late_delivery_forecast(t: Tables, updates: DataFrame, out_dir: str, seed: in
     if least == most:  # no delivered order, or all came out alike
         judged = waiting.select("order_id", "promised_date", F.lit(most).cast("double").alias("late_probability"))
     else:
-        model = fit_forest(past, FEATURES, seed=seed, max_depth=8, key="standing", label="late")
+        model = fit_forest(past, FEATURES, seed=seed, max_depth=8, key="standing", label="late", near=FEATURES)
         scored = score(model, waiting.withColumn("late", F.lit(None).cast("int")), FEATURES, keep=("promised_date",), key="order_id", label="late")
         # A sum over trees in any order: digits beyond the twelfth may differ between runs.
         judged = scored.select("order_id", "promised_date", F.round("probability", 12).alias("late_probability"))

@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from shoplens.plans import models
 from shoplens.plans.late_forecast import late_delivery_forecast
 from shoplens.plans.review_insight import review_complaint_words, review_score_drivers, words_of
 from shoplens.sources.refresh import with_updates
@@ -87,3 +88,14 @@ def test_lateness_without_delivered_orders(spark):
     updates = orders.withColumn("exported_at", F.lit("2023-05-10 03:00:00").cast("timestamp_ntz"))
     found = late_delivery_forecast(Tables.from_frames(spark, {"shop_orders": orders}), updates, _scratch()).collect()
     assert [(r.order_id, r.late_probability, r.late) for r in found] == [("o1", None, 1)]
+
+
+def test_forest_gets_like_rows_together_and_sorted_once(spark, monkeypatch):
+    given = []
+    monkeypatch.setattr(models.Pipeline, "fit", lambda self, rows: given.append(rows))
+    rows = spark.range(200).selectExpr("id", "double(id % 5) AS x", "int(id % 2) AS late", "false AS is_test")
+    models.fit_forest(rows, ("x",), partitions=3, key="id", label="late", near=("x",))
+    plan = given[0]._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and "Exchange" not in plan
+    found = [tuple(r) for r in given[0].select(F.spark_partition_id(), "x").collect()]
+    assert len(found) == 200 and found == sorted(found)
