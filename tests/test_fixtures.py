@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -36,7 +37,7 @@ def account(cid, person, state="SP"):
 
 def pay(oid, seq, value, kind="credit_card"):
     return {"order_id": oid, "payment_sequential": seq, "payment_type": kind, "payment_installments": 1,
-            "payment_value": Decimal(value)}
+            "payment_value": value and Decimal(value)}
 
 
 def item(oid, n, product="pr1"):
@@ -70,6 +71,20 @@ def test_fanout_is_kept_in_master_sums_and_not_in_database_sums(spark):
     assert master.review_score_distribution(master.delivered_rows(m)).collect()[0].n == 4
 
 
+def test_master_rows_are_the_same_with_fewer_columns(spark):
+    # Made up: repeated rows, no account, no such product, no lines, null status, time and value.
+    orders = [order("o1", "c1"), order("o1", "c1"), order("o2", "gone", delivered="2023-01-12 00:00:00"), order("o3", "c1", None, None)]
+    odd = bundle(spark, orders, [account("c1", "p1"), account("c1", "p1")], [item("o1", 1), item("o1", 1), item("o1", 2, "gone"), item("o2", 1)],
+                 [pay("o1", 1, "30.00"), pay("o1", 2, "10.00"), pay("o1", 2, "10.00"), pay("o3", 1, None)], [review("o1", "r1", 5), review("o1", "r2", None)])
+    for t, rows in ((odd, 10), (bundle(spark, products=[]), 0)):
+        whole = master.master_table(t)
+        for columns in (["order_id", "order_status", "payment_value", "delivery_days", "review_score"], ["customer_id", "product_id"],
+                        ["customer_unique_id", "payment_value"], ["order_id", "product_category_name"]):
+            found = master.master_table(t, columns)
+            assert found.columns == columns and found.count() == rows
+            assert Counter(found.collect()) == Counter(whole.select(*columns).collect())
+
+
 def test_status_case_counts_for_database_variants_only(spark):
     t = bundle(spark, [order("o1", "c1", "DELIVERED"), order("o2", "c2", "delivered", "2023-02-10 12:00:00")],
                [account("c1", "p1"), account("c2", "p2")], payments=[pay("o1", 1, "5.00"), pay("o2", 1, "7.00")])

@@ -119,3 +119,9 @@ def test_scans_read_only_the_columns_used(spark, sf01, name):
     assert scans
     for cols in scans:
         assert not cols & UNREAD, f"{name} reads {sorted(cols & UNREAD)}"
+
+
+def test_summary_reads_accounts_and_products_only_where_they_count(spark, sf01):
+    read = set().union(*scan_columns(jobs.business_summary(spark, sf01)))
+    assert {"payment_value", "review_score"} <= read
+    assert not read & {"product_id", "customer_id", "customer_unique_id"}
