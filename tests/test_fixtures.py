@@ -204,3 +204,14 @@ def test_means_are_rounded_once(spark):
 
 def test_churn_history_with_a_short_window(spark, sf01):
     assert churn.churn_rate_history(Tables(spark, sf01), days=20).filter("churned > customers").count() == 0
+
+
+def test_snapshot_follows_the_last_purchase_of_a_known_person(spark):
+    # Made up: the later orders have no account, no time or another status.
+    orders = [order("o1", "c1"), order("o1", "c1"), order("o2", "c2", bought="2023-01-05 12:00:00"), order("o3", "gone", bought="2023-03-01 00:00:00"),
+              order("o4", "c1", bought=None), order("o5", "c1", "canceled", "2023-04-01 00:00:00")]
+    t = bundle(spark, orders, [account("c1", "p1"), account("c2", "p2")], [item("o1", 1), item("o1", 2)], [pay("o1", 1, "30.00")])
+    values = rfm.rfm_master_values(master.delivered_rows(master.master_table(t, rfm.MASTER_COLUMNS))).collect()
+    assert {(r.customer_unique_id, r.snapshot, r.recency, r.frequency, r.monetary) for r in values} == {
+        ("p1", ts("2023-01-11 12:00:00"), 1, 1, Decimal("60.00")), ("p2", ts("2023-01-11 12:00:00"), 6, 1, Decimal("0.00"))}
+    assert rfm.rfm_master_values(master.delivered_rows(master.master_table(bundle(spark), rfm.MASTER_COLUMNS))).isEmpty()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shoplens import jobs
 from shoplens.plans import rfm
 from shoplens.plans.common import delivered_orders, payments
+from shoplens.plans.master import delivered_rows, master_table
 from shoplens.sources.tables import Tables
 
 SINGLE_TASK_ROW_BOUND = 200
@@ -125,3 +126,12 @@ def test_summary_reads_accounts_and_products_only_where_they_count(spark, sf01):
     read = set().union(*scan_columns(jobs.business_summary(spark, sf01)))
     assert {"payment_value", "review_score"} <= read
     assert not read & {"product_id", "customer_id", "customer_unique_id"}
+
+
+def test_the_latest_purchase_is_found_without_grouping_persons_again(spark, sf01):
+    t = Tables(spark, sf01)
+    values = rfm.rfm_master_values(delivered_rows(master_table(t, rfm.MASTER_COLUMNS)))
+    plan = values._jdf.queryExecution().optimizedPlan().toString()
+    assert "scalar-subquery" in plan
+    # By person and order, and by person.
+    assert plan.count("Aggregate [customer_unique_id") == 2
