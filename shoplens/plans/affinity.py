@@ -16,8 +16,7 @@ def category_sets(t: Tables) -> DataFrame:
     return (delivered_orders(t, "customer_id").join(accounts(t, PERSON), "customer_id").select("order_id", PERSON)
             .join(items(t, "product_id").select("order_id", "product_id"), "order_id")
             .join(t.products.select("product_id", F.col("product_category_name").alias("category")).filter(F.col("category").isNotNull()), "product_id")
-            .select(PERSON, "category").distinct()
-            .groupBy(PERSON).agg(F.array_sort(F.collect_list("category")).alias("categories")))
+            .groupBy(PERSON).agg(F.array_sort(F.collect_set("category")).alias("categories")))
 
 
 def _pairs(sets: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.plans import churn, delivery, master, quality, revenue, rfm
+from shoplens.plans import affinity, churn, delivery, master, quality, revenue, rfm
 from shoplens.sources.tables import SCHEMAS, Tables
 
 
@@ -215,3 +215,12 @@ def test_snapshot_follows_the_last_purchase_of_a_known_person(spark):
     assert {(r.customer_unique_id, r.snapshot, r.recency, r.frequency, r.monetary) for r in values} == {
         ("p1", ts("2023-01-11 12:00:00"), 1, 1, Decimal("60.00")), ("p2", ts("2023-01-11 12:00:00"), 6, 1, Decimal("0.00"))}
     assert rfm.rfm_master_values(master.delivered_rows(master.master_table(bundle(spark), rfm.MASTER_COLUMNS))).isEmpty()
+
+
+def test_category_sets_hold_each_category_once(spark):
+    # Made up: repeated rows, a category bought twice, none, and an empty name.
+    products = [{"product_id": p, "product_category_name": c} for p, c in (("pr1", "casa"), ("pr2", "casa"), ("pr3", None), ("pr4", ""), ("pr5", "arte"))]
+    lines = [item("o1", 1), item("o1", 1), item("o1", 2, "pr2"), item("o2", 1, "pr5"), item("o2", 2, "pr3"), item("o2", 3, "pr4"), item("o3", 1, "pr3")]
+    t = bundle(spark, [order("o1", "c1"), order("o2", "c1"), order("o3", "c2")], [account("c1", "p1"), account("c2", "p2")], lines, products=products)
+    assert [tuple(r) for r in affinity.category_sets(t).collect()] == [("p1", ["", "arte", "casa"])]
+    assert affinity.category_sets(bundle(spark)).isEmpty()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplens import jobs
 from shoplens.plans import rfm
+from shoplens.plans.affinity import category_sets
 from shoplens.plans.common import delivered_orders, payments
 from shoplens.plans.master import delivered_rows, master_table
 from shoplens.sources.tables import Tables
@@ -135,3 +136,8 @@ def test_the_latest_purchase_is_found_without_grouping_persons_again(spark, sf01
     assert "scalar-subquery" in plan
     # By person and order, and by person.
     assert plan.count("Aggregate [customer_unique_id") == 2
+
+
+def test_category_sets_take_one_shuffle_by_person(spark, sf01):
+    shuffles = [node.outputPartitioning().toString() for name, node in _nodes(_final_plan(category_sets(Tables(spark, sf01)))) if name == "ShuffleExchangeExec"]
+    assert sum("customer_unique_id" in dealt for dealt in shuffles) == 1
